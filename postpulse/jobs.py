@@ -17,6 +17,7 @@ from postpulse.plans import archive as R
 from postpulse.plans import features as FE
 from postpulse.plans import landed as L
 from postpulse.plans import quality as QA
+from postpulse.plans import sketches as K
 from postpulse.plans import sql_queries as Q
 from postpulse.sources import tables as T
 
@@ -177,3 +178,29 @@ def deduplicated_archive_analytics(spark: SparkSession, folder: str) -> DataFram
 
 def archive_term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return R.archive_term_frequencies(T.post_archive(spark, folder))
+
+
+# Approximate analytics ----------------------------------------------------
+
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_distinct_authors(T.bus_records(spark, folder))
+
+
+def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_distinct_tokens(T.bus_records(spark, folder))
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_length_quantiles(T.bus_records(spark, folder))
+
+
+def approx_top_hashtags_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_top_hashtags_daily(T.bus_records(spark, folder))
+
+
+def approx_heavy_authors_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_heavy_authors_daily(T.bus_records(spark, folder))
+
+
+def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_word_counts(T.bus_records(spark, folder))
