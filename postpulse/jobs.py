@@ -14,11 +14,13 @@ from postpulse.operators import windowed as W
 from postpulse.operators import parse as P
 from postpulse.plans import analytics as A
 from postpulse.plans import archive as R
+from postpulse.plans import export as X
 from postpulse.plans import features as FE
 from postpulse.plans import landed as L
 from postpulse.plans import quality as QA
 from postpulse.plans import sketches as K
 from postpulse.plans import sql_queries as Q
+from postpulse.session import new_run_dir
 from postpulse.sources import tables as T
 
 
@@ -204,3 +206,25 @@ def approx_heavy_authors_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_word_counts(T.bus_records(spark, folder))
+
+
+# Exports -------------------------------------------------------------------
+
+def partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched strict analytics as a partitioned CSV export and return what was written.
+
+    The export goes to a fresh folder under the session's checkpoint root.
+    """
+    root = new_run_dir(spark, "partitioned-export")
+    X.write_partitioned_csv(A.enriched_analytics(T.bus_records(spark, folder)), root)
+    return X.read_partitioned_csv(spark, root)
+
+
+def export_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the enriched analytics, then read the partitioned CSV folder back."""
+    return partitioned_export(spark, folder)
+
+
+def kafka_record_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly engagement rows encoded as bus records."""
+    return X.encode_records(A.engagement_analytics(T.bus_records(spark, folder)))
