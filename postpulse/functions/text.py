@@ -108,18 +108,20 @@ def term_frequencies(tokens: Column, num_features: int = NUM_FEATURES) -> Column
 
     An ``array<struct<index:int, tf:double>>`` listing each bucket hit by at
     least one token, ascending by index, with ``tf`` the number of tokens in it
-    (collisions add up).  Buckets are sorted and counted as run lengths, so the
-    cost is n log n in the number of tokens, with no shuffle.
+    (collisions add up).  Buckets are sorted once and counted as run lengths:
+    each sorted bucket is paired with its predecessor and position, run starts
+    are kept, and a run's length is the distance to the next start.  Every
+    lambda sees only its own element, so the cost is n log n in the number of
+    tokens, with no shuffle.
     """
     buckets = F.array_sort(F.transform(tokens, lambda w: feature_bucket(w, num_features)))
     n = F.size(buckets)
-    # 0-based positions where a run of equal buckets begins.
-    starts = F.filter(
-        F.transform(buckets, lambda b, i: F.when(i == 0, i)
-                    .when(b == F.element_at(buckets, i), F.lit(-1))
-                    .otherwise(i)),
-        lambda p: p >= 0)
-    ends = F.concat(F.slice(starts, 2, F.greatest(n, F.lit(1))), F.array(n))
-    vector = F.zip_with(starts, ends, lambda s, e: F.struct(
-        F.element_at(buckets, s + 1).alias("index"), (e - s).cast("double").alias("tf")))
-    return F.when(tokens.isNull(), F.lit(None)).otherwise(vector)
+    previous = F.concat(F.array(F.lit(-1)), F.slice(buckets, 1, F.greatest(n - 1, F.lit(1))))
+    positions = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    zipped = F.arrays_zip(buckets.alias("b"), previous.alias("p"), positions.alias("i"))
+    starts = F.filter(zipped, lambda e: e["b"] != e["p"])
+    ends = F.concat(F.slice(F.transform(starts, lambda e: e["i"]), 2, F.greatest(n, F.lit(1))), F.array(n))
+    vector = F.zip_with(starts, ends, lambda e, end: F.struct(
+        e["b"].alias("index"), (end - e["i"]).cast("double").alias("tf")))
+    empty = F.array().cast("array<struct<index:int,tf:double>>")
+    return F.when(tokens.isNull(), F.lit(None)).when(n == 0, empty).otherwise(vector)

@@ -18,8 +18,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table.
+
+    With ``spread``, a table whose scan yields fewer splits than the session
+    has task slots is spread round-robin over all slots: parsing and
+    tokenizing cost far more per byte than the shuffle of a small input.  A
+    large table already has a split per slot or more and is read as it is,
+    with no shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def bus_records(spark: SparkSession, folder: str) -> DataFrame:
