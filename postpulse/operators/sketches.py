@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # HLL sketch size: 2^14 registers, about 0.8% relative error, and exact in
@@ -59,21 +59,48 @@ def count_min_counts(occurrences: DataFrame, group: Sequence[str], item: str, co
     ``width`` counters kept per group; an item's estimate is its smallest
     counter.  The estimate never falls below the true count, and the counter
     table of a group never exceeds ``depth * width`` entries whatever its
-    vocabulary.  The items themselves are listed once per group beside it.
+    vocabulary.
+
+    Occurrences are first combined per (group, item) inside the map tasks and
+    shuffled once; the counter table and the list of items both come from
+    that one shuffle, so the input is read and tokenized a single time.
     """
-    def hashed_cells(df: DataFrame) -> DataFrame:
-        rows = F.array(*[F.struct(F.lit(i).alias("row"),
-                                  F.pmod(F.xxhash64(F.col(item), F.lit(i)), F.lit(width)).alias("cell"))
-                         for i in range(depth)])
-        return (df.select("*", F.explode(rows).alias("h"))
-                .select(*df.columns, F.col("h.row").alias("row"), F.col("h.cell").alias("cell")))
-
-    keyed = occurrences.select(*group, item)
-    counters = (hashed_cells(keyed).groupBy(*group, "row", "cell")
-                .agg(F.count(F.lit(1)).alias("n")).alias("c"))
-    items = hashed_cells(keyed.distinct()).alias("i")
+    combined = occurrences.groupBy(*group, item).agg(F.count(F.lit(1)).alias("_c"))
+    rows = F.array(*[F.struct(F.lit(i).alias("row"),
+                              F.pmod(F.xxhash64(F.col(item), F.lit(i)), F.lit(width)).alias("cell"))
+                     for i in range(depth)])
+    cells = (combined.select("*", F.explode(rows).alias("h"))
+             .select(*group, item, "_c", F.col("h.row").alias("row"), F.col("h.cell").alias("cell")))
+    counters = cells.groupBy(*group, "row", "cell").agg(F.sum("_c").alias("n")).alias("c")
+    items = cells.select(*group, item, "row", "cell", "_c").alias("i")
     # Group keys may be null (a null language is a group of its own): match them null-safely.
     cond = [F.col(f"i.{k}").eqNullSafe(F.col(f"c.{k}")) for k in [*group, "row", "cell"]]
     estimates = items.join(counters, on=cond, how="inner")
-    return (estimates.groupBy(*[F.col(f"i.{k}").alias(k) for k in group], F.col(f"i.{item}").alias(item))
-            .agg(F.min("c.n").alias(count_name)))
+    out = (estimates.groupBy(*[F.col(f"i.{k}").alias(k) for k in group], F.col(f"i.{item}").alias(item))
+           .agg(F.min("c.n").alias(count_name), F.max("i._c").alias("_own")))
+    # Every counter holds the item's own occurrences, so no estimate is below them.  Reading the
+    # item's own count here also keeps both branches on the one shared shuffle of ``combined``.
+    return out.where(F.col(count_name) >= F.col("_own")).drop("_own")
+
+
+def top_items(items: DataFrame, key: str, item: str, k: int, buckets: int = 64,
+              tracked: int = TOP_K_TRACKED) -> DataFrame:
+    """The ``k`` most frequent items per ``key`` with estimated counts and the key's total.
+
+    Items are split into ``buckets`` disjoint slices by their hash, one
+    frequent-item sketch per (key, slice), so the sketches of a busy key are
+    merged by many tasks instead of one.  Every item falls in exactly one
+    slice, so the key's top ``k`` lie among the slices' top ``k``; the
+    candidates (at most ``k * buckets`` per key) are ranked by a window.
+    Columns: ``key, rank, item, count, total``.
+    """
+    sliced = items.select(key, item, F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)).alias("_slice"))
+    per_slice = sliced.groupBy(key, "_slice").agg(
+        F.count(F.col(item)).alias("_n"), approx_top(F.col(item), k, tracked).alias("_top"))
+    by_key = Window.partitionBy(key)
+    with_total = per_slice.select(key, F.sum("_n").over(by_key).alias("total"), "_top")
+    ranked = (with_total.select(key, "total", F.explode("_top").alias("_t"))
+              .select(key, "total", F.col("_t.item").alias(item), F.col("_t.count").alias("count")))
+    order = Window.partitionBy(key).orderBy(F.col("count").desc(), F.col(item))
+    return (ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(key, "rank", item, "count", "total"))

@@ -63,28 +63,25 @@ def approx_top_hashtags_daily(messages: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` most frequent hashtags with estimated counts and ranks."""
     posts = parse_posts(messages, ["CreatedAt", "HashtagEntities"])
     occ = N.hashtag_occurrences(posts, carry=()).where(F.col("Hashtag").isNotNull())
-    daily = occ.groupBy(utc_date(F.col("time")).alias("day")).agg(K.approx_top("Hashtag", k).alias("top"))
-    ranked = daily.select("day", F.posexplode("top").alias("pos", "t"))
-    return ranked.select("day", (F.col("pos") + 1).cast("int").alias("rank"),
-                         F.col("t.item").alias("Hashtag"), F.col("t.count").cast("bigint").alias("approx_count"))
+    daily = occ.select(utc_date(F.col("time")).alias("day"), "Hashtag")
+    top = K.top_items(daily, "day", "Hashtag", k)
+    return top.select("day", F.col("rank").cast("int"), "Hashtag", F.col("count").cast("bigint").alias("approx_count"))
 
 
 def approx_heavy_authors_daily(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Per UTC day, the authors sending at least ``share`` of the day's posts.
 
-    A frequent-item sketch per day tracks the candidates; the cut is set
-    halfway into the sketch's error margin below ``share``, so every author
-    at or above it is reported and none far below it.
+    Frequent-item sketches per day track the candidates (no more than
+    ``1 / share`` authors can reach the share); the cut is set halfway into the
+    sketches' error margin below ``share``, so every author at or above it is
+    reported and none far below it.
     """
     posts = parse_posts(messages, ["CreatedAt", "UserId"]).where(F.col("UserId").isNotNull())
     keyed = posts.select(utc_date(event_time(F.col("CreatedAt"))).alias("day"), "UserId")
-    most = int(1 / share) + 1
-    daily = keyed.groupBy("day").agg(F.count(F.lit(1)).alias("n"),
-                                     K.approx_top("UserId", most).alias("top"))
+    top = K.top_items(keyed, "day", "UserId", int(1 / share) + 1)
     cut = share - 0.0005
-    found = daily.select("day", "n", F.explode("top").alias("t"))
-    return (found.where(F.col("t.count") >= F.lit(cut) * F.col("n"))
-            .select("day", F.col("t.item").alias("UserId"), F.col("t.count").cast("bigint").alias("approx_posts")))
+    return (top.where(F.col("count") >= F.lit(cut) * F.col("total"))
+            .select("day", "UserId", F.col("count").cast("bigint").alias("approx_posts")))
 
 
 def approx_word_counts(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
