@@ -35,11 +35,20 @@ AUDIT_ENVELOPE = T.StructType([
 ])
 
 
-def failure_reason(value_col: str = "value") -> F.Column:
-    """The first failing reason of a message, or null when it reads cleanly."""
+def audit_parse(value_col: str = "value") -> F.Column:
+    """The message parsed with the audit schema, with the raw text of any record that did not fit it."""
+    text = F.col(value_col).cast("string")
+    return F.from_json(text, AUDIT_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def failure_reason(value_col: str = "value", parsed_col: str = "parsed") -> F.Column:
+    """The first failing reason of a message, or null when it reads cleanly.
+
+    ``parsed_col`` holds the message's ``audit_parse``.
+    """
     value = F.col(value_col)
     text = value.cast("string")
-    parsed = F.from_json(text, AUDIT_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.col(parsed_col)
     clean = parsed.getField(CORRUPT).isNull() & parsed.getField("payload").isNotNull()
     payload_text = F.get_json_object(text, "$.payload")
     return (F.when(value.isNull(), "null")
@@ -52,7 +61,12 @@ def failure_reason(value_col: str = "value") -> F.Column:
 
 def quarantine(records: DataFrame, value_col: str = "value",
                keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """The failing records: ``keep`` columns, the value unchanged and the reason."""
-    packed = F.array(F.struct(*[F.col(c) for c in keep], F.col(value_col),
-                              failure_reason(value_col).alias("reason")))
-    return records.select(F.inline(packed)).where(F.col("reason").isNotNull())
+    """The failing records: ``keep`` columns, the value unchanged and the reason.
+
+    Each step runs inside a generator so the optimizer cannot copy the parse
+    or the reason into the filter: every message is parsed once.
+    """
+    cols = [F.col(c) for c in (*keep, value_col)]
+    parsed = records.select(F.inline(F.array(F.struct(*cols, audit_parse(value_col).alias("parsed")))))
+    reasoned = parsed.select(F.inline(F.array(F.struct(*cols, failure_reason(value_col).alias("reason")))))
+    return reasoned.where(F.col("reason").isNotNull())
