@@ -236,3 +236,39 @@ LATEST_POST_STATE_SQL = """SELECT Id, CreatedAt, Text, Lang, "User".Id AS UserId
        ingested_at, count(*) OVER (PARTITION BY Id)::BIGINT AS captures
 FROM post_statuses
 QUALIFY row_number() OVER (PARTITION BY Id ORDER BY ingested_at DESC) = 1"""
+
+_STOP_WORDS_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
+def _without_stop_words(tokens: str) -> str:
+    return f"list_filter({tokens}, lambda x: NOT list_contains({_STOP_WORDS_LIST}, x))"
+
+
+def _bigrams(tokens: str) -> str:
+    return f"list_transform(range(1, len({tokens})), lambda i: {tokens}[i] || ' ' || {tokens}[i + 1])"
+
+
+POST_STOP_WORD_REMOVAL_SQL = f"""WITH {_FLAT_POSTS},
+tok AS (SELECT Id, {_tokens('Text')} AS tokens FROM valid)
+SELECT Id, tokens, {_without_stop_words('tokens')} AS filtered FROM tok"""
+
+_LOCATIONS = f"""
+msg AS (SELECT TRY(decode(value)) AS s FROM post_records),
+env AS (
+  SELECT CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+                   AND json_type(s::JSON, '$.payload') = 'OBJECT'
+              THEN json_extract(s::JSON, '$.payload') END AS p
+  FROM msg
+),
+loc AS (SELECT {_json_text('p', '$.User.Location')} AS Location FROM env WHERE p IS NOT NULL),
+tok AS (SELECT {_without_stop_words(_tokens('Location'))} AS t FROM loc WHERE Location IS NOT NULL),
+grams AS (SELECT {_bigrams('t')} AS ngrams FROM tok)"""
+
+LOCATION_BIGRAMS_SQL = f"""WITH {_LOCATIONS}
+SELECT ngrams FROM grams"""
+
+LOCATION_BIGRAM_COUNTS_SQL = f"""WITH {_LOCATIONS},
+numbered AS (SELECT row_number() OVER () AS msg, ngrams FROM grams),
+occ AS (SELECT msg, unnest(ngrams) AS bigram FROM numbered)
+SELECT bigram, count(*)::BIGINT AS occurrences, count(DISTINCT msg)::BIGINT AS messages
+FROM occ GROUP BY bigram"""

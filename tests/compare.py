@@ -14,6 +14,8 @@ TABLES = ("post_records", "post_files", "post_statuses")
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(True)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
@@ -29,8 +31,7 @@ def _norm(v):
 
 def spark_rows(df) -> Counter:
     cols = df.columns
-    return Counter(tuple(_norm(r[c].asDict(True) if hasattr(r[c], "asDict") else r[c]) for c in cols)
-                   for r in df.collect())
+    return Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], Counter]:

@@ -31,4 +31,7 @@ PAIRS = {
     "tokenize_posts": (jobs.tokenize_posts, R.POST_TOKENS_SQL),
     "post_hashtag_rows": (jobs.post_hashtag_rows, R.POST_HASHTAG_ROWS_SQL),
     "latest_post_state": (jobs.latest_post_state, R.LATEST_POST_STATE_SQL),
+    "stop_word_removal": (jobs.stop_word_removal, R.POST_STOP_WORD_REMOVAL_SQL),
+    "location_bigrams": (jobs.location_bigrams, R.LOCATION_BIGRAMS_SQL),
+    "location_bigram_counts": (jobs.location_bigram_counts, R.LOCATION_BIGRAM_COUNTS_SQL),
 }
