@@ -43,8 +43,12 @@ FEATURE_QUERIES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
 SinkStarter = Callable[[DataFrame, str, str, str], StreamingQuery]
 
 
+# The engagement table is wide, so its console rows are truncated; the others print in full.
+TRUNCATED_ON_CONSOLE = {"engagement_analytics"}
+
+
 def console_sink(df: DataFrame, name: str, checkpoint_root: str, output_mode: str) -> StreamingQuery:
-    return sinks.console_query(df, name, checkpoint_root, output_mode, truncate=False)
+    return sinks.console_query(df, name, checkpoint_root, output_mode, truncate=name in TRUNCATED_ON_CONSOLE)
 
 
 def start_feature_app(messages: DataFrame, checkpoint_root: str, sink: SinkStarter = console_sink,

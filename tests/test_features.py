@@ -175,3 +175,10 @@ def test_sql_functions_match_column_functions(spark, sf001):
     assert bag(sql, "Id", "part_of_day") == bag(jobs.part_of_day(spark, sf001), "Id", "PartsOfDay")
     posts = jobs.parse_posts(spark, sf001)
     assert bag(sql, "Id", "language") == bag(posts.select("Id", language_name(F.col("Lang"))), "*")
+
+
+def test_sql_part_of_day_of_text(spark):
+    register_functions(spark)
+    got = spark.sql("SELECT part_of_day_text('2026-03-02T06:59:59.000+07:00') a, "
+                    "part_of_day_text('2026-03-02T07:00:00.000Z') b, part_of_day_text('junk') c").first()
+    assert (got.a, got.b, got.c) == ("night", "morning", None)
