@@ -272,3 +272,64 @@ numbered AS (SELECT row_number() OVER () AS msg, ngrams FROM grams),
 occ AS (SELECT msg, unnest(ngrams) AS bigram FROM numbered)
 SELECT bigram, count(*)::BIGINT AS occurrences, count(DISTINCT msg)::BIGINT AS messages
 FROM occ GROUP BY bigram"""
+
+
+# Spark's 32-bit Murmur3 with seed 42 over a token's bytes (tokens are ASCII letters): the 4-byte
+# little-endian blocks, then each leftover byte mixed as a block of its own; arithmetic modulo 2^32.
+_M32 = 2 ** 32
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) * {2 ** r}) % {_M32} + ({x}) // {2 ** (32 - r)})"
+
+
+def _mul32(x: str, c: int) -> str:
+    return f"((({x}) * {c}) % {_M32})"
+
+
+def _feature_bucket(t: str) -> str:
+    n = f"length({t})"
+    blocks = (f"list_transform(range(0, {n} // 4), lambda i: ord({t}[4*i+1])::HUGEINT + ord({t}[4*i+2]) * 256"
+              f" + ord({t}[4*i+3]) * 65536 + ord({t}[4*i+4]) * 16777216)")
+    tail = f"list_transform(range(4 * ({n} // 4) + 1, {n} + 1), lambda j: ord({t}[j])::HUGEINT)"
+    mixed = (f"list_transform(list_concat({blocks}, {tail}), "
+             f"lambda k: {_mul32(_rotl(_mul32('k', 0xcc9e2d51), 15), 0x1b873593)})")
+    h = f"list_reduce({mixed}, lambda h, k: ({_mul32(_rotl('xor(h, k)', 13), 5)} + {0xe6546b64}) % {_M32}, 42::HUGEINT)"
+    h = f"xor({h}, {n})"
+    h = _mul32(f"xor({h}, ({h}) // 65536)", 0x85ebca6b)
+    h = _mul32(f"xor({h}, ({h}) // 8192)", 0xc2b2ae35)
+    h = f"xor({h}, ({h}) // 65536)"
+    return f"(({h}) % 262144)::INTEGER"
+
+
+_TOKEN_BUCKETS = f"""
+tok AS (SELECT unnest({_tokens('Text')}) AS token FROM valid),
+counted AS (SELECT token, count(*)::BIGINT AS occurrences FROM tok GROUP BY token),
+buckets AS (SELECT token, {_feature_bucket('token')} AS bucket, occurrences FROM counted)"""
+
+TOKEN_BUCKETS_SQL = f"""WITH {_FLAT_POSTS},{_TOKEN_BUCKETS}
+SELECT token, bucket, occurrences FROM buckets"""
+
+BUCKET_COLLISIONS_SQL = f"""WITH {_FLAT_POSTS},{_TOKEN_BUCKETS}
+SELECT bucket, list(token ORDER BY token) AS tokens, sum(occurrences)::BIGINT AS occurrences
+FROM buckets GROUP BY bucket HAVING count(*) >= 2"""
+
+
+def _term_frequencies(ctes: str, rows: str, words: str, carry: str) -> str:
+    return f"""WITH {ctes},
+numbered AS (SELECT row_number() OVER () AS rid, {carry}, {words} AS words FROM {rows}),
+occ AS (SELECT rid, unnest(words) AS w FROM numbered),
+distinct_words AS (SELECT DISTINCT w FROM occ),
+word_buckets AS (SELECT w, {_feature_bucket('w')} AS b FROM distinct_words),
+hits AS (SELECT rid, b, count(*) AS n FROM occ JOIN word_buckets USING (w) GROUP BY rid, b),
+vectors AS (SELECT rid, list(struct_pack("index" := b, tf := n::DOUBLE) ORDER BY b) AS v FROM hits GROUP BY rid)
+SELECT {carry}, words,
+       coalesce(v, CAST([] AS STRUCT("index" INTEGER, tf DOUBLE)[])) AS rawFeatures
+FROM numbered LEFT JOIN vectors USING (rid)"""
+
+
+POST_TERM_FREQUENCIES_SQL = _term_frequencies(_FLAT_POSTS, "valid", _tokens("Text"), "Id, Text")
+POST_CONTENT_TERM_FREQUENCIES_SQL = _term_frequencies(
+    _FLAT_POSTS, "valid", _without_stop_words(_tokens("Text")), "Id, Text")
+ARCHIVE_TERM_FREQUENCIES_SQL = _term_frequencies(
+    _ARCHIVE_POSTS.format(source="post_statuses"), "valid", _tokens("Text"), "Id, ingested_at, Text")

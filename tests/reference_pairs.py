@@ -34,4 +34,9 @@ PAIRS = {
     "stop_word_removal": (jobs.stop_word_removal, R.POST_STOP_WORD_REMOVAL_SQL),
     "location_bigrams": (jobs.location_bigrams, R.LOCATION_BIGRAMS_SQL),
     "location_bigram_counts": (jobs.location_bigram_counts, R.LOCATION_BIGRAM_COUNTS_SQL),
+    "token_buckets": (jobs.token_buckets, R.TOKEN_BUCKETS_SQL),
+    "tf_bucket_collisions": (jobs.tf_bucket_collisions, R.BUCKET_COLLISIONS_SQL),
+    "term_frequencies": (jobs.term_frequencies, R.POST_TERM_FREQUENCIES_SQL),
+    "term_frequencies_no_stop_words": (jobs.term_frequencies_no_stop_words, R.POST_CONTENT_TERM_FREQUENCIES_SQL),
+    "archive_term_frequencies": (jobs.archive_term_frequencies, R.ARCHIVE_TERM_FREQUENCIES_SQL),
 }
