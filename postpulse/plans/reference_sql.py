@@ -34,9 +34,10 @@ def _json_array(p: str, path: str) -> str:
     return f"CASE WHEN json_type({p}, '{path}') = 'ARRAY' THEN CAST(json_extract({p}, '{path}') AS JSON[]) END"
 
 
-# Valid posts of the bus records as flat columns; entity arrays stay JSON lists.
-_FLAT_POSTS = f"""
-msg AS (SELECT TRY(decode(value)) AS s FROM post_records),
+# Valid posts of messages as flat columns; entity arrays stay JSON lists.
+def _flat_posts(messages: str) -> str:
+    return f"""
+msg AS ({messages}),
 env AS (
   SELECT CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT'
                    AND json_type(s::JSON, '$.payload') = 'OBJECT'
@@ -65,6 +66,11 @@ valid AS (
   FROM posts WHERE Text IS NOT NULL AND CreatedAt IS NOT NULL
 )"""
 
+
+# Bus messages are bytes, read as UTF-8; landed lines are text already.
+_FLAT_POSTS = _flat_posts("SELECT TRY(decode(value)) AS s FROM post_records")
+_LANDED_POSTS = _flat_posts("SELECT line AS s FROM post_files")
+
 _ARCHIVE_POSTS = """
 valid AS (
   SELECT Id, CreatedAt, Text, FavoriteCount, Retweet, RetweetCount, "User".Id::VARCHAR AS UserId,
@@ -333,3 +339,17 @@ POST_CONTENT_TERM_FREQUENCIES_SQL = _term_frequencies(
     _FLAT_POSTS, "valid", _without_stop_words(_tokens("Text")), "Id, Text")
 ARCHIVE_TERM_FREQUENCIES_SQL = _term_frequencies(
     _ARCHIVE_POSTS.format(source="post_statuses"), "valid", _tokens("Text"), "Id, ingested_at, Text")
+
+
+LANDED_HOURLY_ENGAGEMENT_SQL = _windowed_metrics(3600, 10, 50, 3000, _LANDED_POSTS)
+
+# Windows a one-hour watermark has closed: those ending at or before the latest event time minus an hour.
+CLOSED_HOURLY_HASHTAG_COUNTS_SQL = f"""WITH counts AS ({HOURLY_HASHTAG_COUNTS_SQL}),
+{_FLAT_POSTS[1:]},
+horizon AS (SELECT max(t) - INTERVAL 1 HOUR AS h FROM valid WHERE len(HashtagEntities) > 0)
+SELECT counts.* FROM counts, horizon WHERE counts."end" <= horizon.h"""
+
+CLOSED_ENRICHED_HOURLY_ENGAGEMENT_SQL = f"""WITH m AS ({ENRICHED_HOURLY_ENGAGEMENT_SQL}),
+{_FLAT_POSTS[1:]},
+horizon AS (SELECT max(t) - INTERVAL 1 HOUR AS h FROM valid)
+SELECT m.* FROM m, horizon WHERE m."end" <= horizon.h"""
