@@ -45,42 +45,52 @@ def enriched_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly occurrences of each hashtag entity per language."""
     return A.hashtag_counts(T.bus_records(spark, folder))
 
 
 def hashtag_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily occurrences of each hashtag entity per language."""
     return A.hashtag_counts(T.bus_records(spark, folder), window=W.DAY)
 
 
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly occurrences of each mentioned screen name per language."""
     return A.mention_counts(T.bus_records(spark, folder))
 
 
 def mention_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily occurrences of each mentioned screen name per language."""
     return A.mention_counts(T.bus_records(spark, folder), window=W.DAY)
 
 
 def author_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of how often each author mentions each screen name."""
     return A.author_mention_counts(T.bus_records(spark, folder))
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly occurrences of each text token per language, stop words included."""
     return A.word_counts(T.bus_records(spark, folder))
 
 
 def word_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily occurrences of each text token per language, stop words included."""
     return A.word_counts(T.bus_records(spark, folder), window=W.DAY)
 
 
 def word_counts_no_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly token occurrences per language with English stop words removed."""
     return A.word_counts(T.bus_records(spark, folder), drop_stop_words=True)
 
 
 def engagement_by_part_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement metrics per UTC date, part of day and language of each post's own time."""
     return A.engagement_by_part_of_day(T.bus_records(spark, folder))
 
 
 def language_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, retweets and original posts per UTC date and language name."""
     return A.language_daily_activity(T.bus_records(spark, folder))
 
 
@@ -92,62 +102,77 @@ def parse_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, words between single spaces and UTF-16 length of the text."""
     return FE.text_lengths(T.bus_records(spark, folder))
 
 
 def engagement_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, the 0/1 engagement flags under the default and strict thresholds."""
     return FE.engagement_flags(T.bus_records(spark, folder))
 
 
 def event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, the event timestamp, epoch seconds and UTC hour."""
     return FE.event_times(T.bus_records(spark, folder))
 
 
 def part_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, the part of the day of its event time."""
     return FE.parts_of_day(T.bus_records(spark, folder))
 
 
 def tokenize_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, its lower-case ASCII letter tokens, handles and links removed."""
     return FE.tokenize_posts(T.bus_records(spark, folder))
 
 
 def stop_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, its tokens and the tokens left after English stop words are removed."""
     return FE.stop_word_removal(T.bus_records(spark, folder))
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, the hashed term-frequency vector of its tokens (262,144 buckets)."""
     return FE.term_frequencies(T.bus_records(spark, folder))
 
 
 def term_frequencies_no_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, the hashed term-frequency vector of its tokens without stop words."""
     return FE.term_frequencies(T.bus_records(spark, folder), drop_stop_words=True)
 
 
 def location_bigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Word bigrams of the author location of every message that carries one."""
     return FE.location_bigrams(T.bus_records(spark, folder))
 
 
 def location_bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each location bigram and the number of messages holding it."""
     return FE.location_bigram_counts(T.bus_records(spark, folder))
 
 
 def post_hashtag_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hashtag entity of each valid post, with its position, time and language."""
     return FE.post_hashtag_rows(T.bus_records(spark, folder))
 
 
 def post_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One feature row per valid post: time, part of day, lengths, flags, words and vector."""
     return FE.post_features(T.bus_records(spark, folder))
 
 
 def language_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every language code on valid posts with its name and number of posts."""
     return FE.language_names(T.bus_records(spark, folder))
 
 
 def token_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct token with its hashed-feature bucket and occurrences."""
     return FE.token_buckets(T.bus_records(spark, folder))
 
 
 def tf_bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature buckets shared by two or more distinct tokens."""
     return FE.tf_bucket_collisions(T.bus_records(spark, folder))
 
 
@@ -157,54 +182,66 @@ def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bus records that cannot be read as a post envelope, with the reason."""
     return QA.quarantine(T.bus_records(spark, folder))
 
 
 # Landed files and the post archive ----------------------------------------
 
 def parse_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat post table of landed JSON-lines files, keeping each post's file and line."""
     return L.parse_landed_lines(T.landed_lines(spark, folder))
 
 
 def analytics_from_parsed_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly engagement metrics per language over every archived capture."""
     return R.analytics_from_archive(T.post_archive(spark, folder))
 
 
 def latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post: the latest capture's fields and the number of captures."""
     return R.latest_post_state(T.post_archive(spark, folder))
 
 
 def deduplicated_archive_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly engagement metrics per language counting each archived post once."""
     return R.deduplicated_analytics(T.post_archive(spark, folder))
 
 
 def archive_term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Term-frequency vectors of every archived capture with text and time."""
     return R.archive_term_frequencies(T.post_archive(spark, folder))
 
 
 # Approximate analytics ----------------------------------------------------
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly posts and estimated distinct authors per language (HLL sketches)."""
     return K.approx_distinct_authors(T.bus_records(spark, folder))
 
 
 def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly token occurrences and estimated vocabulary per language (HLL sketches)."""
     return K.approx_distinct_tokens(T.bus_records(spark, folder))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly approximate median and 90th percentile of text length per language."""
     return K.approx_length_quantiles(T.bus_records(spark, folder))
 
 
 def approx_top_hashtags_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the ten most frequent hashtags (frequent-item sketches)."""
     return K.approx_top_hashtags_daily(T.bus_records(spark, folder))
 
 
 def approx_heavy_authors_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the authors sending at least 1% of the posts (frequent-item sketches)."""
     return K.approx_heavy_authors_daily(T.bus_records(spark, folder))
 
 
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly token counts per language from a count-min sketch."""
     return K.approx_word_counts(T.bus_records(spark, folder))
 
 

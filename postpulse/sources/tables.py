@@ -7,6 +7,7 @@ push filters down.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 BUS_RECORDS = "post_records"
@@ -29,8 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     """
     df = spark.read.parquet(table_path(folder, name))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except PySparkNotImplementedError:
+            # A remote (Connect) session exposes no partitions; read the table as it is.
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
 
