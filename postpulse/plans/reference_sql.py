@@ -35,17 +35,18 @@ def _json_array(p: str, path: str) -> str:
 
 
 # Valid posts of messages as flat columns; entity arrays stay JSON lists.
-def _flat_posts(messages: str) -> str:
+def _flat_posts(messages: str, carry: str = "") -> str:
+    """``carry`` lists message columns kept beside the post fields, each followed by a comma."""
     return f"""
 msg AS ({messages}),
 env AS (
-  SELECT CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+  SELECT {carry} CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT'
                    AND json_type(s::JSON, '$.payload') = 'OBJECT'
               THEN json_extract(s::JSON, '$.payload') END AS p
   FROM msg
 ),
 posts AS (
-  SELECT {_json_text('p', '$.Id')} AS Id,
+  SELECT {carry} {_json_text('p', '$.Id')} AS Id,
          {_json_int('p', '$.CreatedAt', 'BIGINT')} AS CreatedAt,
          {_json_text('p', '$.Text')} AS Text,
          {_json_int('p', '$.FavoriteCount', 'INTEGER')} AS FavoriteCount,
@@ -58,7 +59,9 @@ posts AS (
          {_json_bool('p', '$.User.Verified')} AS verified,
          {_json_array('p', '$.HashtagEntities')} AS HashtagEntities,
          {_json_array('p', '$.UserMentionEntities')} AS UserMentionEntities,
-         {_json_text('p', '$.Lang')} AS Lang
+         {_json_text('p', '$.Lang')} AS Lang,
+         {_json_text('p', '$.Source')} AS Source,
+         {_json_text('p', '$.User.Location')} AS Location
   FROM env WHERE p IS NOT NULL
 ),
 valid AS (
@@ -353,3 +356,25 @@ CLOSED_ENRICHED_HOURLY_ENGAGEMENT_SQL = f"""WITH m AS ({ENRICHED_HOURLY_ENGAGEME
 {_FLAT_POSTS[1:]},
 horizon AS (SELECT max(t) - INTERVAL 1 HOUR AS h FROM valid)
 SELECT m.* FROM m, horizon WHERE m."end" <= horizon.h"""
+
+
+
+def _entity_structs(array_col: str, fields: list[str]) -> str:
+    """Entity JSON elements as structs of text fields; a JSON null element stays null."""
+    packed = ", ".join(f'"{f}" := {_json_text("e", "$." + f)}' for f in fields)
+    return f"list_transform({array_col}, lambda e: CASE WHEN e IS NULL THEN NULL ELSE struct_pack({packed}) END)"
+
+
+_FLAT_COLUMNS = f"""Id, CreatedAt, Text, Source, FavoriteCount, Retweet, RetweetCount, UserId, FollowersCount,
+       FriendsCount, StatusesCount, verified,
+       {_entity_structs('HashtagEntities', ['Text', 'Start', 'END'])} AS HashtagEntities,
+       {_entity_structs('UserMentionEntities', ['Name', 'Id', 'Text', 'ScreenName'])} AS UserMentionEntities,
+       Lang, Location"""
+
+FLAT_POSTS_SQL = f"""WITH {_FLAT_POSTS}
+SELECT {_FLAT_COLUMNS} FROM valid"""
+
+_LANDED_WITH_PLACE = _flat_posts("SELECT file_path, line_no, line AS s FROM post_files", "file_path, line_no,")
+
+LANDED_FLAT_POSTS_SQL = f"""WITH {_LANDED_WITH_PLACE}
+SELECT file_path, line_no, {_FLAT_COLUMNS} FROM valid"""

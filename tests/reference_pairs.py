@@ -34,6 +34,8 @@ PAIRS = {
     "stop_word_removal": (jobs.stop_word_removal, R.POST_STOP_WORD_REMOVAL_SQL),
     "location_bigrams": (jobs.location_bigrams, R.LOCATION_BIGRAMS_SQL),
     "location_bigram_counts": (jobs.location_bigram_counts, R.LOCATION_BIGRAM_COUNTS_SQL),
+    "parse_posts": (jobs.parse_posts, R.FLAT_POSTS_SQL),
+    "parse_landed_files": (jobs.parse_landed_files, R.LANDED_FLAT_POSTS_SQL),
     "token_buckets": (jobs.token_buckets, R.TOKEN_BUCKETS_SQL),
     "tf_bucket_collisions": (jobs.tf_bucket_collisions, R.BUCKET_COLLISIONS_SQL),
     "term_frequencies": (jobs.term_frequencies, R.POST_TERM_FREQUENCIES_SQL),
