@@ -12,8 +12,11 @@ and compares the rows.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 from postpulse.functions.languages import LANGUAGE_NAMES
 from postpulse.functions.text import ENGLISH_STOP_WORDS, TOKEN_SEPARATOR
+from postpulse.schema import AUDIT_STATUS
 
 
 def _json_text(p: str, path: str) -> str:
@@ -378,3 +381,47 @@ _LANDED_WITH_PLACE = _flat_posts("SELECT file_path, line_no, line AS s FROM post
 
 LANDED_FLAT_POSTS_SQL = f"""WITH {_LANDED_WITH_PLACE}
 SELECT file_path, line_no, {_FLAT_COLUMNS} FROM valid"""
+
+
+def _mismatch(doc: str, path: str, dtype) -> str:
+    """SQL true when the JSON value at ``path`` of ``doc`` is present but cannot hold ``dtype``."""
+    kind = f"json_type({doc}, '{path}')"
+    if isinstance(dtype, T.StringType):
+        return "false"
+    if isinstance(dtype, T.BooleanType):
+        return f"coalesce({kind} NOT IN ('NULL', 'BOOLEAN'), false)"
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        sql_type = "INTEGER" if isinstance(dtype, T.IntegerType) else "BIGINT"
+        return (f"coalesce({kind} NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR ({kind} IN ('BIGINT', 'UBIGINT') "
+                f"AND TRY_CAST(json_extract({doc}, '{path}')::VARCHAR AS {sql_type}) IS NULL), false)")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"coalesce({kind} NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'), false)"
+    if isinstance(dtype, T.StructType):
+        inner = " OR ".join(_mismatch(doc, f"{path}.{f.name}", f.dataType) for f in dtype.fields)
+        return f"coalesce({kind} NOT IN ('NULL', 'OBJECT'), false) OR ({inner})"
+    if isinstance(dtype, T.ArrayType):
+        element = _mismatch("e", "$", dtype.elementType)
+        items = f"CAST(json_extract({doc}, '{path}') AS JSON[])"
+        return (f"coalesce({kind} NOT IN ('NULL', 'ARRAY'), false) OR "
+                f"({kind} = 'ARRAY' AND len(list_filter({items}, lambda e: {element})) > 0)")
+    raise TypeError(f"no check for {dtype}")
+
+
+def _quarantine_sql() -> str:
+    fields = " OR ".join(_mismatch("p", f"$.{f.name}", f.dataType) for f in AUDIT_STATUS.fields)
+    return f"""WITH raw AS (SELECT topic, "partition", "offset", value, TRY(decode(value)) AS s FROM post_records),
+doc AS (SELECT *, CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::JSON END AS o FROM raw),
+env AS (SELECT *, CASE WHEN json_type(o, '$.payload') = 'OBJECT' THEN json_extract(o, '$.payload') END AS p FROM doc),
+judged AS (
+  SELECT topic, "partition", "offset", value,
+         CASE WHEN value IS NULL THEN 'null'
+              WHEN s IS NULL THEN 'not_utf8'
+              WHEN o IS NULL THEN 'not_json'
+              WHEN p IS NULL THEN 'no_payload'
+              WHEN {fields} THEN 'type_mismatch' END AS reason
+  FROM env
+)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_SQL = _quarantine_sql()
