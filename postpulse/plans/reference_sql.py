@@ -425,3 +425,24 @@ SELECT * FROM judged WHERE reason IS NOT NULL"""
 
 
 QUARANTINE_SQL = _quarantine_sql()
+
+
+_POST_MEASURES = f"""Id, UserId, Lang, t AS time, {_part_of_day('hour(t)')} AS PartsOfDay,
+       {_word_length('Text')}::INT AS WordLength, {_utf16_length('Text')}::INT AS CharacterLength,
+       (FavoriteCount >= 10)::INT AS PositiveTweet, (RetweetCount >= 50)::INT AS ViralTweet,
+       (FollowersCount >= 3000)::INT AS InfluencedTweet, verified::INT AS VerifiedTweet,
+       Retweet::INT AS RT, (NOT Retweet)::INT AS NotRT, Text"""
+
+POST_FEATURES_SQL = _term_frequencies(
+    _FLAT_POSTS, f"(SELECT {_POST_MEASURES} FROM valid)", _tokens("Text"),
+    "Id, UserId, Lang, time, PartsOfDay, WordLength, CharacterLength, PositiveTweet, ViralTweet, "
+    "InfluencedTweet, VerifiedTweet, RT, NotRT")
+
+FEATURE_FUNCTIONS_SQL = f"""WITH {_FLAT_POSTS}
+SELECT Id, {_word_length('Text')}::INT AS getTweetLength, {_utf16_length('Text')}::INT AS getCharacterLength,
+       (FavoriteCount >= 10)::INT AS countFavorite, (RetweetCount >= 50)::INT AS getRetweet,
+       (FollowersCount >= 3000)::INT AS getFollower, verified::INT AS getVerified, Retweet::INT AS getType,
+       (NOT Retweet)::INT AS NotRT, {_language_map()}[Lang] AS language,
+       ((CreatedAt - CreatedAt % 1000) // 1000)::BIGINT AS convertEpoch,
+       {_part_of_day('hour(t)')} AS part_of_day
+FROM valid"""
