@@ -93,6 +93,21 @@ def parse_posts(messages: DataFrame, columns: Iterable[str] | None = None, value
             .select(*[F.col(c) for c in keep], *flat_columns(names)))
 
 
+def as_posts(df: DataFrame, columns: Iterable[str], value_col: str = "value") -> DataFrame:
+    """Valid flat posts with the given columns, from raw messages or an already parsed table.
+
+    A DataFrame with a ``value_col`` column is parsed here; any other is taken
+    to be the flat post table written earlier by ``parse_posts`` and only the
+    columns are selected.  Parsing once and writing the flat table lets every
+    later query read just the Parquet columns it needs instead of parsing
+    JSON again.
+    """
+    columns = list(columns)
+    if value_col in df.columns:
+        return parse_posts(df, columns, value_col)
+    return df.select(*columns)
+
+
 def author_locations(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Author locations of every parsed message that carries one.
 

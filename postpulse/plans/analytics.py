@@ -1,8 +1,9 @@
 """Windowed analytics over raw bus messages.
 
 Each function takes a DataFrame of messages with a ``value`` column (binary
-or text, batch or streaming) and returns the analytics as a DataFrame.  The
-JSON parser reads only the fields a query needs.
+or text, batch or streaming), or the flat post table a ``parse_posts`` run
+wrote, and returns the analytics as a DataFrame.  The JSON parser reads only
+the fields a query needs.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from postpulse.functions.languages import language_name
 from postpulse.functions.time import event_time, part_of_day, utc_date
 from postpulse.operators import entities as N
 from postpulse.operators import windowed as W
-from postpulse.operators.parse import parse_posts
+from postpulse.operators.parse import as_posts
 
 
 def engagement_analytics(messages: DataFrame, window: str = W.HOUR, thresholds: E.Thresholds = E.DEFAULT,
                          watermark: str | None = None) -> DataFrame:
     """Engagement metrics per window and language of the valid posts."""
-    posts = parse_posts(messages, W.METRIC_INPUTS)
+    posts = as_posts(messages, W.METRIC_INPUTS)
     return W.windowed_engagement(posts, window, thresholds, watermark)
 
 
@@ -43,20 +44,20 @@ def enriched_analytics(messages: DataFrame, window: str = W.HOUR, thresholds: E.
 
 def hashtag_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | None = None) -> DataFrame:
     """Hashtag entity occurrences per window, language and hashtag."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "HashtagEntities"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "HashtagEntities"])
     return W.windowed_counts(N.hashtag_occurrences(posts), "Hashtag", "CountHashtag", window, watermark)
 
 
 def mention_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | None = None) -> DataFrame:
     """Mention entity occurrences per window, language and screen name."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "UserMentionEntities"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "UserMentionEntities"])
     return W.windowed_counts(N.mention_occurrences(posts), "Mentions", "CountMentions", window, watermark)
 
 
 def author_mention_counts(messages: DataFrame, window: str = W.HOUR,
                           watermark: str | None = None) -> DataFrame:
     """How often each author mentions each screen name, per window."""
-    posts = parse_posts(messages, ["CreatedAt", "UserId", "UserMentionEntities"])
+    posts = as_posts(messages, ["CreatedAt", "UserId", "UserMentionEntities"])
     occ = N.mention_occurrences(posts, carry=("UserId",))
     return W.windowed_counts(occ, "Mentions", "CountMentions", window, watermark, by="UserId")
 
@@ -64,21 +65,21 @@ def author_mention_counts(messages: DataFrame, window: str = W.HOUR,
 def word_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | None = None,
                 drop_stop_words: bool = False) -> DataFrame:
     """Token occurrences per window, language and token."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "Text"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
     occ = N.token_occurrences(posts, drop_stop_words=drop_stop_words)
     return W.windowed_counts(occ, "WordToken", "CountWords", window, watermark)
 
 
 def engagement_by_part_of_day(messages: DataFrame, thresholds: E.Thresholds = E.DEFAULT) -> DataFrame:
     """Engagement metrics per UTC date, part of day and language of each post's own time."""
-    posts = W.with_event_time(parse_posts(messages, W.METRIC_INPUTS))
+    posts = W.with_event_time(as_posts(messages, W.METRIC_INPUTS))
     keys = [utc_date(F.col("time")).alias("date"), part_of_day(F.col("time")).alias("PartsOfDay"), "Lang"]
     return W.engagement_by(posts, keys, thresholds)
 
 
 def language_daily_activity(messages: DataFrame) -> DataFrame:
     """Posts, retweets and original posts per UTC date and language name."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "Retweet"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Retweet"])
     keyed = posts.select(
         utc_date(event_time(F.col("CreatedAt"))).alias("date"),
         language_name(F.col("Lang")).alias("language"),

@@ -15,19 +15,19 @@ from postpulse.functions import engagement as E
 from postpulse.functions import text as X
 from postpulse.functions.languages import language_name
 from postpulse.functions.time import epoch_seconds_of_text, event_time, part_of_day, utc_hour
-from postpulse.operators.parse import author_locations, parse_posts
+from postpulse.operators.parse import as_posts, author_locations
 
 
 def text_lengths(messages: DataFrame) -> DataFrame:
     """Words between single spaces and UTF-16 length of each post's text."""
-    posts = parse_posts(messages, ["Id", "Text"])
+    posts = as_posts(messages, ["Id", "Text"])
     return posts.select("Id", "Text", X.word_length(F.col("Text")).alias("WordLength"),
                         X.utf16_length(F.col("Text")).alias("CharacterLength"))
 
 
 def engagement_flags(messages: DataFrame) -> DataFrame:
     """The 0/1 engagement flags of each post under both threshold sets."""
-    posts = parse_posts(messages, ["Id", "FavoriteCount", "RetweetCount", "FollowersCount",
+    posts = as_posts(messages, ["Id", "FavoriteCount", "RetweetCount", "FollowersCount",
                                    "verified", "Retweet"])
     return posts.select(
         "Id",
@@ -44,7 +44,7 @@ def engagement_flags(messages: DataFrame) -> DataFrame:
 
 def event_times(messages: DataFrame) -> DataFrame:
     """Event timestamp, epoch seconds and UTC hour of each post."""
-    posts = parse_posts(messages, ["Id", "CreatedAt"])
+    posts = as_posts(messages, ["Id", "CreatedAt"])
     time = event_time(F.col("CreatedAt"))
     return posts.select("Id", "CreatedAt", time.alias("time"),
                         epoch_seconds_of_text(F.col("CreatedAt").cast("string")).alias("epoch_seconds"),
@@ -53,14 +53,14 @@ def event_times(messages: DataFrame) -> DataFrame:
 
 def parts_of_day(messages: DataFrame) -> DataFrame:
     """Part of the day of each post's event time."""
-    posts = parse_posts(messages, ["Id", "CreatedAt"])
+    posts = as_posts(messages, ["Id", "CreatedAt"])
     time = event_time(F.col("CreatedAt"))
     return posts.select("Id", time.alias("time"), part_of_day(time).alias("PartsOfDay"))
 
 
 def tokenize_posts(messages: DataFrame) -> DataFrame:
     """The token list of each post."""
-    posts = parse_posts(messages, ["Id", "Text"])
+    posts = as_posts(messages, ["Id", "Text"])
     return posts.select("Id", X.tokenize(F.col("Text")).alias("tokens"))
 
 
@@ -72,7 +72,7 @@ def stop_word_removal(messages: DataFrame) -> DataFrame:
 
 def term_frequencies(messages: DataFrame, drop_stop_words: bool = False) -> DataFrame:
     """Hashed term-frequency vector of each post: ``Id, Text, words, rawFeatures``."""
-    posts = parse_posts(messages, ["Id", "Text"])
+    posts = as_posts(messages, ["Id", "Text"])
     words = X.tokenize(F.col("Text"))
     if drop_stop_words:
         words = X.remove_stop_words(words)
@@ -93,14 +93,14 @@ def location_bigrams(messages: DataFrame) -> DataFrame:
 
 def post_hashtag_rows(messages: DataFrame) -> DataFrame:
     """One row per hashtag entity of each valid post, with its 0-based position."""
-    posts = parse_posts(messages, ["Id", "CreatedAt", "Lang", "HashtagEntities"])
+    posts = as_posts(messages, ["Id", "CreatedAt", "Lang", "HashtagEntities"])
     return posts.select("Id", event_time(F.col("CreatedAt")).alias("time"), "Lang",
                         F.posexplode(F.col("HashtagEntities").getField("Text")).alias("position", "Hashtag"))
 
 
 def post_features(messages: DataFrame) -> DataFrame:
     """One feature row per valid post: time, part of day, lengths, flags, words and vector."""
-    posts = parse_posts(messages, ["Id", "UserId", "Lang", "CreatedAt", "Text", "FavoriteCount",
+    posts = as_posts(messages, ["Id", "UserId", "Lang", "CreatedAt", "Text", "FavoriteCount",
                                    "RetweetCount", "FollowersCount", "verified", "Retweet"])
     time = event_time(F.col("CreatedAt"))
     flags = E.flag_columns(E.DEFAULT)
@@ -116,14 +116,14 @@ def post_features(messages: DataFrame) -> DataFrame:
 
 def language_names(messages: DataFrame) -> DataFrame:
     """Every language code on valid posts with its name and number of posts."""
-    posts = parse_posts(messages, ["Lang", "CreatedAt", "Text"])
+    posts = as_posts(messages, ["Lang", "CreatedAt", "Text"])
     counted = posts.groupBy("Lang").agg(F.count(F.lit(1)).alias("posts"))
     return counted.select("Lang", language_name(F.col("Lang")).alias("language"), "posts")
 
 
 def token_buckets(messages: DataFrame) -> DataFrame:
     """Every distinct token of valid posts with its feature bucket and occurrences."""
-    posts = parse_posts(messages, ["Text"])
+    posts = as_posts(messages, ["Text"])
     tokens = posts.select(F.explode(X.tokenize(F.col("Text"))).alias("token"))
     counted = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.select("token", X.feature_bucket(F.col("token")).alias("bucket"), "occurrences")

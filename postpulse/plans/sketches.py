@@ -16,7 +16,7 @@ from postpulse.functions.time import event_time, utc_date
 from postpulse.operators import entities as N
 from postpulse.operators import sketches as K
 from postpulse.operators import windowed as W
-from postpulse.operators.parse import parse_posts
+from postpulse.operators.parse import as_posts
 
 
 def _window_cols() -> list:
@@ -25,7 +25,7 @@ def _window_cols() -> list:
 
 def approx_distinct_authors(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     """Posts and estimated distinct authors per window and language."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "UserId"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "UserId"])
     timed = posts.select(event_time(F.col("CreatedAt")).alias("time"), "Lang", "UserId")
     agg = timed.groupBy(F.window("time", window).alias("window"), "Lang").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -38,7 +38,7 @@ def approx_distinct_authors(messages: DataFrame, window: str = W.HOUR) -> DataFr
 
 def approx_distinct_tokens(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     """Token occurrences and estimated vocabulary size per window and language."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "Text"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
     occ = N.token_occurrences(posts)
     agg = occ.groupBy(F.window("time", window).alias("window"), "Lang").agg(
         F.count(F.lit(1)).alias("tokens"),
@@ -48,7 +48,7 @@ def approx_distinct_tokens(messages: DataFrame, window: str = W.HOUR) -> DataFra
 
 def approx_length_quantiles(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     """Posts and approximate median and 90th percentile of UTF-16 text length."""
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "Text"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
     timed = posts.select(event_time(F.col("CreatedAt")).alias("time"), "Lang",
                          X.utf16_length(F.col("Text")).alias("chars"))
     agg = timed.groupBy(F.window("time", window).alias("window"), "Lang").agg(
@@ -61,7 +61,7 @@ def approx_length_quantiles(messages: DataFrame, window: str = W.HOUR) -> DataFr
 
 def approx_top_hashtags_daily(messages: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` most frequent hashtags with estimated counts and ranks."""
-    posts = parse_posts(messages, ["CreatedAt", "HashtagEntities"])
+    posts = as_posts(messages, ["CreatedAt", "HashtagEntities"])
     occ = N.hashtag_occurrences(posts, carry=()).where(F.col("Hashtag").isNotNull())
     daily = occ.select(utc_date(F.col("time")).alias("day"), "Hashtag")
     top = K.top_items(daily, "day", "Hashtag", k)
@@ -76,7 +76,7 @@ def approx_heavy_authors_daily(messages: DataFrame, share: float = 0.01) -> Data
     sketches' error margin below ``share``, so every author at or above it is
     reported and none far below it.
     """
-    posts = parse_posts(messages, ["CreatedAt", "UserId"]).where(F.col("UserId").isNotNull())
+    posts = as_posts(messages, ["CreatedAt", "UserId"]).where(F.col("UserId").isNotNull())
     keyed = posts.select(utc_date(event_time(F.col("CreatedAt"))).alias("day"), "UserId")
     top = K.top_items(keyed, "day", "UserId", int(1 / share) + 1)
     cut = share - 0.0005
@@ -90,7 +90,7 @@ def approx_word_counts(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     Never below the exact count; above it by at most a small share of the
     group's token total.
     """
-    posts = parse_posts(messages, ["CreatedAt", "Lang", "Text"])
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
     occ = N.token_occurrences(posts).select(F.window("time", window).alias("window"), "Lang", "WordToken")
     est = K.count_min_counts(occ, ["window", "Lang"], "WordToken", "approx_count")
     return est.select(*_window_cols(), "Lang", "WordToken", "approx_count")
