@@ -265,3 +265,8 @@ def export_readback(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_record_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly engagement rows encoded as bus records."""
     return X.encode_records(A.engagement_analytics(T.bus_records(spark, folder)))
+
+
+def source_app_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly posts per language and posting application (the anchor text of Source)."""
+    return A.source_app_counts(T.bus_records(spark, folder))

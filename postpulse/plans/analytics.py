@@ -8,7 +8,7 @@ the fields a query needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import engagement as E
@@ -91,3 +91,25 @@ def language_daily_activity(messages: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rt"), F.lit(0)).alias("retweets"),
         F.coalesce(F.sum("orig"), F.lit(0)).alias("originals"),
     )
+
+
+# The posting application's name: the text of the Source anchor.
+SOURCE_ANCHOR = r"<a[^>]*>(.*?)</a>"
+
+
+def source_app(source: Column) -> Column:
+    """Name of the posting application: the anchor text of ``Source``, or ``Source`` as is when it is no anchor."""
+    name = F.regexp_extract(source, SOURCE_ANCHOR, 1)
+    return F.when(source.rlike(SOURCE_ANCHOR), name).otherwise(source)
+
+
+def source_app_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | None = None) -> DataFrame:
+    """Posts per window, language and posting application."""
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Source"])
+    timed = posts.select(event_time(F.col("CreatedAt")).alias("time"), "Lang",
+                         source_app(F.col("Source")).alias("App"))
+    if watermark:
+        timed = timed.withWatermark("time", watermark)
+    agg = timed.groupBy(F.window("time", window).alias("window"), "Lang", "App").agg(
+        F.count(F.lit(1)).alias("posts"))
+    return agg.select("window.start", "window.end", "Lang", "App", "posts")

@@ -446,3 +446,10 @@ SELECT Id, {_word_length('Text')}::INT AS getTweetLength, {_utf16_length('Text')
        ((CreatedAt - CreatedAt % 1000) // 1000)::BIGINT AS convertEpoch,
        {_part_of_day('hour(t)')} AS part_of_day
 FROM valid"""
+
+HOURLY_SOURCE_APP_COUNTS_SQL = f"""WITH {_FLAT_POSTS}
+SELECT {_window(3600)[0]} AS start, {_window(3600)[1]} AS "end", Lang,
+       CASE WHEN regexp_matches(Source, '<a[^>]*>(.*?)</a>') THEN regexp_extract(Source, '<a[^>]*>(.*?)</a>', 1)
+            ELSE Source END AS App,
+       count(*)::BIGINT AS posts
+FROM valid GROUP BY 1, 2, Lang, App"""
