@@ -1,9 +1,12 @@
-"""Per-post text and engagement features over raw bus messages.
-
-These are map-only: one output row per valid post (repeated messages give
-repeated rows), with no shuffle, so they stream in append mode as they are.
-The summaries at the end (token buckets, collisions, bigram counts) are
-grouped counts with partial aggregation.
+"""Per-post text and engagement features.
+
+Each function takes messages with a ``value`` column or, except the location
+queries (which also read messages without text or time), the flat post table
+a ``parse_posts`` run wrote.  The per-post features are map-only: one output
+row per valid post (repeated messages give repeated rows), with no shuffle,
+so they stream in append mode as they are.  The summaries at the end (token
+buckets, collisions, bigram counts) are grouped counts with partial
+aggregation.
 """
 
 from __future__ import annotations

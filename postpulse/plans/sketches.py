@@ -3,7 +3,8 @@
 Distinct counts use HLL sketches, quantiles use Spark's approximate
 percentile, heavy hitters use frequent-item sketches, and token counts use a
 count-min sketch.  Each keeps a fixed-size state per group, so they suit
-streams and groups of any size.
+streams and groups of any size.  Like the other plans they take raw messages
+or the flat post table.
 """
 
 from __future__ import annotations
