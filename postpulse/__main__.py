@@ -63,7 +63,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from postpulse.sources.bus import read_bus_stream, replay_options, tail_options
-    from postpulse.streaming.app import run_until_any_stops, start_export_job, start_feature_app
+    from postpulse.streaming.app import (
+        run_until_any_stops,
+        start_export_job,
+        start_feature_app,
+        use_rocksdb_state_store,
+    )
+    use_rocksdb_state_store(spark)
     if args.command == "stream":
         messages = read_bus_stream(spark, replay_options(args.servers, args.topic))
         queries = start_feature_app(messages, args.checkpoints)

@@ -39,6 +39,23 @@ FEATURE_QUERIES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "location_bigrams": (FE.location_bigrams, "append"),
 }
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> str:
+    """Keep aggregation state in RocksDB (off-heap, spills to local disk) unless the session chose a store.
+
+    Word counts keep one state row per window, language and token; on the
+    heap that grows with the vocabulary.  Returns the provider in effect.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        current = ROCKSDB_PROVIDER
+    return current
+
+
 # Sink starters take (df, name, checkpoint_root, output_mode).
 SinkStarter = Callable[[DataFrame, str, str, str], StreamingQuery]
 
