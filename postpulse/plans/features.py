@@ -149,13 +149,14 @@ def tf_bucket_collisions(messages: DataFrame) -> DataFrame:
 def location_bigram_counts(messages: DataFrame) -> DataFrame:
     """Occurrences of each location bigram, and the number of messages holding it.
 
-    Each bigram occurrence is flagged when it is the first of its text within
-    its array, so both counts come from one grouped pass with partial
-    aggregation and a single shuffle.
+    Each message contributes one (bigram, 1, 0) per occurrence and one
+    (bigram, 0, 1) per distinct bigram, so both counts come from one grouped
+    pass with partial aggregation and a single shuffle, linear in the array.
     """
     bigrams = location_bigrams(messages)
-    occ = bigrams.select(F.posexplode("ngrams").alias("pos", "bigram"), "ngrams")
-    first = (F.array_position(F.col("ngrams"), F.col("bigram")) == F.col("pos") + 1).cast("int")
-    return (occ.select("bigram", first.alias("first"))
-            .groupBy("bigram")
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("messages")))
+    every = F.transform("ngrams", lambda b: F.struct(b.alias("bigram"), F.lit(1).alias("o"), F.lit(0).alias("m")))
+    once = F.transform(F.array_distinct("ngrams"),
+                       lambda b: F.struct(b.alias("bigram"), F.lit(0).alias("o"), F.lit(1).alias("m")))
+    hits = bigrams.select(F.inline(F.concat(every, once)))
+    return hits.groupBy("bigram").agg(F.sum("o").cast("bigint").alias("occurrences"),
+                                      F.sum("m").cast("bigint").alias("messages"))
