@@ -89,9 +89,11 @@ def approx_word_counts(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     """Token counts per window and language from a count-min sketch.
 
     Never below the exact count; above it by at most a small share of the
-    group's token total.
+    group's token total.  Groups are keyed by the window start (a single
+    timestamp) rather than the window struct, which keeps the join keys small.
     """
     posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
-    occ = N.token_occurrences(posts).select(F.window("time", window).alias("window"), "Lang", "WordToken")
-    est = K.count_min_counts(occ, ["window", "Lang"], "WordToken", "approx_count")
-    return est.select(*_window_cols(), "Lang", "WordToken", "approx_count")
+    occ = N.token_occurrences(posts).select(F.window("time", window).start.alias("start"), "Lang", "WordToken")
+    est = K.count_min_counts(occ, ["start", "Lang"], "WordToken", "approx_count")
+    end = F.col("start") + F.expr(f"INTERVAL {window}")
+    return est.select("start", end.alias("end"), "Lang", "WordToken", "approx_count")
