@@ -43,8 +43,7 @@ def test_record_encoding_round_trip(spark, sf001):
     rows = A.engagement_analytics(T.bus_records(spark, sf001))
     records = X.encode_records(rows)
     assert records.columns == ["key", "value"]
-    sample = records.limit(20).collect()
-    for r in sample:
+    for r in records.collect():
         key = json.loads(r.key)
         assert list(key) == ["start"]
         assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})", key["start"])
