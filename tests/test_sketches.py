@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse import jobs
+from postpulse.plans import sketches as K
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -128,3 +130,21 @@ def test_word_counts_upper_bound(spark, folder):
         assert v <= g <= v + 0.01 * n
         over += g > v + 0.001 * n
     assert over <= 0.01 * len(want)
+
+
+def test_hot_keys_hold_a_third_of_rows(spark):
+    # Made-up posts: one author and one hashtag carry a third of all rows, the rest a long tail.
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        payload = {"Id": str(i), "CreatedAt": 1772409600000 + i * 1000, "Text": "made up", "Lang": "en",
+                   "User": {"Id": 1 if hot else 1000 + i % 700},
+                   "HashtagEntities": [{"Text": "hot" if hot else f"tag{i % 500}"}]}
+        rows.append((json.dumps({"payload": payload}).encode(),))
+    messages = spark.createDataFrame(rows, "value binary").repartition(8)
+    top = [(r.rank, r.Hashtag, r.approx_count) for r in K.approx_top_hashtags_daily(messages).collect()]
+    assert sorted(top)[0] == (1, "hot", 1000)
+    assert len(top) == 10 and all(c <= 1000 for _, _, c in top)
+    heavy = {r.UserId: r.approx_posts for r in K.approx_heavy_authors_daily(messages).collect()}
+    assert heavy["1"] == 1000
+    assert all(v >= 0.009 * 3000 for v in heavy.values())
