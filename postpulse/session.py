@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
@@ -15,14 +16,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     made and set; on a cluster an unset folder is an error, since a
     machine-local folder is not visible to every executor.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for a remote session") from None
+    found = context.getCheckpointDir()
+    if found:
+        return found.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="postpulse-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
