@@ -270,3 +270,8 @@ def kafka_record_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def source_app_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly posts per language and posting application (the anchor text of Source)."""
     return A.source_app_counts(T.bus_records(spark, folder))
+
+
+def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly replies per replied-to account (positive InReplyToUserId)."""
+    return A.reply_counts(T.bus_records(spark, folder))

@@ -16,7 +16,7 @@ from postpulse.functions.languages import language_name
 from postpulse.functions.time import event_time, part_of_day, utc_date
 from postpulse.operators import entities as N
 from postpulse.operators import windowed as W
-from postpulse.operators.parse import as_posts
+from postpulse.operators.parse import STATUS_COL, as_posts, is_valid_post, with_status
 
 
 def engagement_analytics(messages: DataFrame, window: str = W.HOUR, thresholds: E.Thresholds = E.DEFAULT,
@@ -113,3 +113,24 @@ def source_app_counts(messages: DataFrame, window: str = W.HOUR, watermark: str
     agg = timed.groupBy(F.window("time", window).alias("window"), "Lang", "App").agg(
         F.count(F.lit(1)).alias("posts"))
     return agg.select("window.start", "window.end", "Lang", "App", "posts")
+
+
+def reply_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | None = None) -> DataFrame:
+    """Replies per window and replied-to account.
+
+    A valid post is a reply when ``InReplyToUserId`` names an account (a
+    positive id; the feed writes -1 for posts that reply to no one).  The ids
+    can exceed 32 bits and are parsed as 64-bit numbers.  Reads raw messages,
+    since the flat post table does not carry reply fields.
+    """
+    parsed = with_status(messages, ["CreatedAt", "Text", "InReplyToUserId"])
+    st = F.col(STATUS_COL)
+    replies = (parsed.where(is_valid_post(st.getField("Text"), st.getField("CreatedAt"))
+                            & (st.getField("InReplyToUserId") > 0))
+               .select(event_time(st.getField("CreatedAt")).alias("time"),
+                       st.getField("InReplyToUserId").alias("InReplyToUserId")))
+    if watermark:
+        replies = replies.withWatermark("time", watermark)
+    agg = replies.groupBy(F.window("time", window).alias("window"), "InReplyToUserId").agg(
+        F.count(F.lit(1)).alias("replies"))
+    return agg.select("window.start", "window.end", "InReplyToUserId", "replies")

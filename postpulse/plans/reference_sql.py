@@ -64,6 +64,7 @@ posts AS (
          {_json_array('p', '$.UserMentionEntities')} AS UserMentionEntities,
          {_json_text('p', '$.Lang')} AS Lang,
          {_json_text('p', '$.Source')} AS Source,
+         {_json_int('p', '$.InReplyToUserId', 'BIGINT')} AS InReplyToUserId,
          {_json_text('p', '$.User.Location')} AS Location
   FROM env WHERE p IS NOT NULL
 ),
@@ -453,3 +454,7 @@ SELECT {_window(3600)[0]} AS start, {_window(3600)[1]} AS "end", Lang,
             ELSE Source END AS App,
        count(*)::BIGINT AS posts
 FROM valid GROUP BY 1, 2, Lang, App"""
+
+HOURLY_REPLY_COUNTS_SQL = f"""WITH {_FLAT_POSTS}
+SELECT {_window(3600)[0]} AS start, {_window(3600)[1]} AS "end", InReplyToUserId, count(*)::BIGINT AS replies
+FROM valid WHERE InReplyToUserId > 0 GROUP BY 1, 2, InReplyToUserId"""

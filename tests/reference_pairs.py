@@ -40,6 +40,7 @@ PAIRS = {
     "post_features": (jobs.post_features, R.POST_FEATURES_SQL),
     "sql_functions": (jobs.sql_functions, R.FEATURE_FUNCTIONS_SQL),
     "source_app_counts": (jobs.source_app_counts, R.HOURLY_SOURCE_APP_COUNTS_SQL),
+    "reply_counts": (jobs.reply_counts, R.HOURLY_REPLY_COUNTS_SQL),
     "token_buckets": (jobs.token_buckets, R.TOKEN_BUCKETS_SQL),
     "tf_bucket_collisions": (jobs.tf_bucket_collisions, R.BUCKET_COLLISIONS_SQL),
     "term_frequencies": (jobs.term_frequencies, R.POST_TERM_FREQUENCIES_SQL),

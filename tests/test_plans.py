@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "analytics_from_parsed_archive", "latest_post_state", "deduplicated_archive_analytics",
     "archive_term_frequencies", "approx_distinct_authors", "approx_distinct_tokens",
     "approx_length_quantiles", "approx_top_hashtags_daily", "approx_heavy_authors_daily",
-    "kafka_record_encoding", "quarantine_bad_messages",
+    "kafka_record_encoding", "quarantine_bad_messages", "source_app_counts", "reply_counts",
 ]
 
 SINGLE_SHUFFLE = ["windowed_analytics", "hashtag_counts", "mention_counts", "word_counts", "language_names",
