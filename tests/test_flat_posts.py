@@ -14,7 +14,8 @@ from postpulse.sources import tables as T
 from tests.compare import spark_rows
 
 PLANS = [A.engagement_analytics, A.enriched_analytics, A.hashtag_counts, A.mention_counts, A.word_counts,
-         A.author_mention_counts, A.engagement_by_part_of_day, A.language_daily_activity, FE.text_lengths,
+         A.author_mention_counts, A.engagement_by_part_of_day, A.language_daily_activity, A.source_app_counts,
+         FE.text_lengths,
          FE.engagement_flags, FE.event_times, FE.parts_of_day, FE.term_frequencies, FE.post_hashtag_rows,
          FE.post_features, FE.language_names, FE.token_buckets, K.approx_length_quantiles]
 
