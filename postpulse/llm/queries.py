@@ -9,9 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import decontamination, language, mixing, repeated_passages, secrets, simhash
+from postpulse.llm import (
+    decontamination,
+    language,
+    mixing,
+    page_text,
+    personal_data,
+    repeated_passages,
+    secrets,
+    simhash,
+    top_inner_products,
+    url_filter,
+)
 from postpulse.llm.tables import saved
 
+#: Host and path prefixes whose pages are wanted or not.
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -78,3 +98,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         language.prediction(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score",
                         "found.ambiguous")
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the checked kinds, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = saved(personal_data.personal_spans(docs, "text").select("doc_id", "spans"), "personal-data")
+    kinds = personal_data.KINDS
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    checked = F.filter("spans", lambda s: s["kind"] < personal_data.CHECKED)
+    return found.select("doc_id", *(count(k).alias(f"n_{kinds[k]}") for k in range(personal_data.CHECKED)),
+                        _sha256(_span_text(checked, kinds)).alias("base_sha256"),
+                        _span_text(F.col("spans"), kinds).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the url of every page is allowed, by rule or by its path template."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judged(pages, "url", URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = page_text.with_main_text(pages.withColumn("host", url_filter.host_of(F.col("url"))), "host", "html")
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), top_inner_products.scaled(F.col("embedding")).alias("vector"))
+    return top_inner_products.top_inner_products(vectors, F.col("id") % 50 == 0).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
