@@ -137,21 +137,25 @@ def boosted_score(proposals: DataFrame, trees: int = 8, depth: int = 3) -> Calla
     if labelled.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     table = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=10, seed=1, checkpointInterval=-1).fit(table)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=10, seed=1).fit(table)
     roots = [(w, tree._call_java("rootNode")) for w, tree in zip(model.treeWeights, model.trees)]
     return lambda x: sum((w * tree_score(root, x, names) for w, root in roots), F.lit(0.0))
 
 
 def calibrated_threshold(scored: DataFrame, least_precision: float) -> float | None:
-    """Lowest score above which at least ``least_precision`` of the held-out proposals are known."""
+    """Lowest score from which at least ``least_precision`` of the held-out proposals are known.
+
+    It lies halfway to the next lower score that was seen, so that a proposal
+    between the two goes with the nearer one.
+    """
     rows = scored.groupBy((F.floor(F.col("score") * 100) / 100).alias("score")).agg(
         F.sum(F.col("known").cast("int")).alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
     right = total = 0
     threshold = None
-    for r in rows:
+    for r, lower in zip(rows, [*rows[1:], None]):
         right, total = right + r["right"], total + r["all"]
         if (right + 1) / (total + 2) >= least_precision:
-            threshold = r["score"]
+            threshold = (r["score"] + lower["score"]) / 2 if lower else r["score"]
     return threshold
 
 
@@ -166,7 +170,8 @@ def personal_spans(docs: DataFrame, text: str, sample: int = 10_000, least_preci
     found = candidates(docs, text)
     proposals = (candidates(docs.select(text), text)
                  .select(F.xxhash64(text).alias("order"), F.explode("proposed").alias("proposal"))
-                 .select("proposal.*", F.xxhash64("order", "proposal.start", "proposal.end").alias("order")).orderBy("order").limit(sample))
+                 .select("proposal.*", F.xxhash64("order", "proposal.start", "proposal.end").alias("order"))
+                 .orderBy("order").limit(sample))
     proposals = proposals.sparkSession.createDataFrame(proposals.collect(), proposals.schema).coalesce(1)
     half = F.pmod("order", F.lit(2))
     score = boosted_score(proposals.where(half == 0))
