@@ -12,24 +12,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import saved
-
 #: Odd multiplier of the polynomial hash, modulo 2 ** 64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 KEPT = "struct<n_words: bigint, removed: array<struct<start: bigint, words: bigint>>, kept: string>"
 
 
-def window_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """Rabin-Karp hash of each window of ``width`` words, by its first word."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    windows = np.zeros(max(0, len(words) - width + 1), np.uint64)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Rabin-Karp hash of each window of ``width`` word hashes, by its first word."""
+    windows = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for k in range(width if len(windows) else 0):
         windows = windows * MULTIPLIER + hashes[k:k + len(windows)]
-    return windows.view(np.int64)
+    return windows
+
+
+def lowest_parts(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The lowest hash of three neighbouring words in each window.
+
+    Equal windows have equal lowest parts, and windows that overlap mostly share
+    theirs, so a document's windows stay together when they are dealt by it.
+    """
+    part = min(3, width)
+    parts = window_hashes(hashes, part)
+    windows = max(0, len(hashes) - width + 1)
+    lowest = parts[:windows].copy()
+    for k in range(1, width - part + 1):
+        np.minimum(lowest, parts[k:k + windows], out=lowest)
+    return lowest
 
 
 def repeats(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,27 +69,36 @@ def grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa
     return distinct, [pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]
 
 
+def slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
+    """Runs of texts of about ``most_bytes`` together."""
+    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // most_bytes, prepend=0))
+    yield from (slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]) if a < b)
+
+
 def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 8_000_000) -> DataFrame:
     """Hashes of the windows that a smaller id holds too: ``doc_id, hashes``, several rows per document.
 
     ``docs`` has ``doc_id`` (bigint) and ``text`` (binary).  Windows repeated
-    inside one batch are settled there, so a very common passage sends one
-    entry per batch to its bucket.  There is a bucket for each ``bucket_bytes``
-    of text, so the buckets keep their size as the data grow.
+    among the texts that are read together are settled there, so a very common
+    passage sends few entries to its bucket.  There is a bucket for each
+    ``bucket_bytes`` of text, so the buckets keep their size as the data grow.
     """
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [window_hashes(t.as_py().split(), width) for t in batch.column(1)]
-            docs_of, hashes = np.repeat(ids, [len(h) for h in found]), np.concatenate([*found, np.empty(0, np.int64)])
-            first, again = repeats(hashes, docs_of)
-            bucket, (of, by) = grouped((hashes[first].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets),
-                                       docs_of[first], hashes[first])
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), of, by], ["bucket", "docs", "hashes"])
-            settled, (of, by) = grouped(docs_of[again], docs_of[again], hashes[again])
-            yield pa.RecordBatch.from_arrays([pa.array(-1 - settled % buckets), of, by], ["bucket", "docs", "hashes"])
+            for part in slices(batch.column(1), bucket_bytes):
+                words = [word_hashes(t.as_py().split()) for t in batch.column(1)[part.start:part.stop]]
+                hashes = np.concatenate([window_hashes(w, width) for w in words]).view(np.int64)
+                deal = (np.concatenate([lowest_parts(w, width) for w in words]) >> np.uint64(20)) % np.uint64(buckets)
+                docs_of = np.repeat(ids[part], [max(0, len(w) - width + 1) for w in words])
+                first, again = repeats(hashes, docs_of)
+                bucket, (of, by) = grouped(deal[first].view(np.int64), docs_of[first], hashes[first])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), of, by], ["bucket", "docs", "hashes"])
+                known, (of, by) = grouped(docs_of[again], docs_of[again], hashes[again])
+                yield pa.RecordBatch.from_arrays([pa.array(-1 - known % buckets), of, by], ["bucket", "docs", "hashes"])
 
     def settled(bucket: pa.Table) -> pa.Table:
         docs_of, hashes = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "hashes"))
@@ -92,7 +118,7 @@ def removed(text: bytes | None, hashes: np.ndarray | None, width: int) -> dict:
     words = (text or b"").split()
     if hashes is None:
         return {"n_words": len(words), "removed": [], "kept": b" ".join(words)}
-    hit = np.isin(window_hashes(words, width), hashes)
+    hit = np.isin(window_hashes(word_hashes(words), width).view(np.int64), hashes)
     depth = np.zeros(len(words) + 1, np.int64)
     depth[:len(hit)] += hit
     depth[width:] -= hit[:len(depth) - width]
@@ -112,8 +138,8 @@ def without_repeated_passages(docs: DataFrame, id_column: str, text: str, width:
     not remove from each other.  A null text has no words; a row with a null id
     keeps all its words and removes none elsewhere.
     """
-    hashes = saved(repeated_windows(docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
-                                                F.col(text).cast("binary").alias("text")), width), "windows")
+    hashes = repeated_windows(docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
+                                          F.col(text).cast("binary").alias("text")), width)
     per_doc = hashes.groupBy(F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
 
     @F.arrow_udf(KEPT)
