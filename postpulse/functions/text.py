@@ -6,7 +6,7 @@ generated code next to the scan and the parser.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ ENGLISH_STOP_WORDS = [
 ]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def word_length(text: Column) -> Column:
     """Number of pieces between single spaces, after dropping trailing spaces.
 
@@ -84,13 +89,16 @@ def ngrams(tokens: Column, n: int = 2) -> Column:
     """Neighbouring tokens joined by one space; fewer than ``n`` tokens give []."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    size = F.size(tokens)
-    count = size - (n - 1)
-    parts = [F.slice(tokens, k + 1, F.greatest(count, F.lit(1))) for k in range(n)]
-    joined = parts[0]
-    for part in parts[1:]:
-        joined = F.zip_with(joined, part, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(size >= n, joined).otherwise(F.array().cast("array<string>"))
+
+    def joined(words: Column) -> Column:
+        count = F.size(words) - (n - 1)
+        parts = [F.slice(words, k + 1, F.greatest(count, F.lit(1))) for k in range(n)]
+        out = parts[0]
+        for part in parts[1:]:
+            out = F.zip_with(out, part, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.when(count >= 1, out).otherwise(F.array().cast("array<string>"))
+
+    return let(tokens, joined)
 
 
 def feature_bucket(token: Column, num_features: int = NUM_FEATURES) -> Column:
@@ -114,14 +122,20 @@ def term_frequencies(tokens: Column, num_features: int = NUM_FEATURES) -> Column
     lambda sees only its own element, so the cost is n log n in the number of
     tokens, with no shuffle.
     """
-    buckets = F.array_sort(F.transform(tokens, lambda w: feature_bucket(w, num_features)))
+    return let(F.array_sort(F.transform(tokens, lambda w: feature_bucket(w, num_features))), _run_lengths)
+
+
+def _run_lengths(buckets: Column) -> Column:
     n = F.size(buckets)
     previous = F.concat(F.array(F.lit(-1)), F.slice(buckets, 1, F.greatest(n - 1, F.lit(1))))
     positions = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
     zipped = F.arrays_zip(buckets.alias("b"), previous.alias("p"), positions.alias("i"))
-    starts = F.filter(zipped, lambda e: e["b"] != e["p"])
-    ends = F.concat(F.slice(F.transform(starts, lambda e: e["i"]), 2, F.greatest(n, F.lit(1))), F.array(n))
-    vector = F.zip_with(starts, ends, lambda e, end: F.struct(
-        e["b"].alias("index"), (end - e["i"]).cast("double").alias("tf")))
+
+    def vector_of(starts: Column) -> Column:
+        ends = F.concat(F.slice(F.transform(starts, lambda e: e["i"]), 2, F.greatest(n, F.lit(1))), F.array(n))
+        return F.zip_with(starts, ends, lambda e, end: F.struct(
+            e["b"].alias("index"), (end - e["i"]).cast("double").alias("tf")))
+
+    vector = let(F.filter(zipped, lambda e: e["b"] != e["p"]), vector_of)
     empty = F.array().cast("array<struct<index:int,tf:double>>")
-    return F.when(tokens.isNull(), F.lit(None)).when(n == 0, empty).otherwise(vector)
+    return F.when(buckets.isNull(), F.lit(None)).when(n == 0, empty).otherwise(vector)

@@ -23,18 +23,14 @@ PARTS_OF_DAY = [
 
 
 def event_time(created_at_ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp, truncated to whole seconds."""
-    return F.timestamp_seconds(_whole_seconds(created_at_ms))
-
-
-def _whole_seconds(ms: Column) -> Column:
-    # Rounds toward zero, as converting ms / 1000 to a long does.
-    return ((ms - ms % 1000) / 1000).cast("bigint")
+    """Epoch milliseconds as a timestamp, truncated down to whole seconds; null beyond what a timestamp holds."""
+    ms = created_at_ms.cast("bigint")
+    return F.timestamp_micros(F.try_multiply(F.try_subtract(ms, F.pmod(ms, F.lit(1000))), F.lit(1000)))
 
 
 def epoch_seconds_of_text(ms_text: Column) -> Column:
-    """Seconds of a millisecond epoch written as decimal text; null if not an integer."""
-    return _whole_seconds(ms_text.try_cast("bigint"))
+    """Seconds of a millisecond epoch written as decimal text, rounded toward zero; null if not an integer."""
+    return F.call_function("div", ms_text.try_cast("bigint"), F.lit(1000))
 
 
 def utc_hour(ts: Column) -> Column:

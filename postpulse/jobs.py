@@ -245,14 +245,19 @@ def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_word_counts(T.bus_records(spark, folder))
 
 
+def approx_top_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and language, the ten most frequent words with approximate counts."""
+    return K.approx_top_words(T.bus_records(spark, folder))
+
+
 # Exports -------------------------------------------------------------------
 
-def partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the enriched strict analytics as a partitioned CSV export and return what was written.
+def partitioned_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the enriched analytics as a partitioned CSV export under ``root`` and return what was written.
 
-    The export goes to a fresh folder under the session's checkpoint root.
+    Without a root, the export goes to a fresh folder under the session's checkpoint root.
     """
-    root = new_run_dir(spark, "partitioned-export")
+    root = root or new_run_dir(spark, "partitioned-export")
     X.write_partitioned_csv(A.enriched_analytics(T.bus_records(spark, folder)), root)
     return X.read_partitioned_csv(spark, root)
 

@@ -30,9 +30,13 @@ CMS_WIDTH = 4096
 
 
 def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-null values (0 when all are null)."""
+    """Estimated number of distinct non-null values (0 when all are null).
+
+    The sketch takes hashes of the values, as it would skip an empty text.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
+    hashed = F.when(c.isNotNull(), F.xxhash64(c))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)), F.lit(0)).cast("bigint")
 
 
 def approx_quantiles(col: Column | str, probabilities: Sequence[float],
@@ -83,7 +87,7 @@ def count_min_counts(occurrences: DataFrame, group: Sequence[str], item: str, co
     return out.where(F.col(count_name) >= F.col("_own")).drop("_own")
 
 
-def top_items(items: DataFrame, key: str, item: str, k: int, buckets: int = 64,
+def top_items(items: DataFrame, key: str | Sequence[str], item: str, k: int, buckets: int = 64,
               tracked: int = TOP_K_TRACKED) -> DataFrame:
     """The ``k`` most frequent items per ``key`` with estimated counts and the key's total.
 
@@ -92,15 +96,16 @@ def top_items(items: DataFrame, key: str, item: str, k: int, buckets: int = 64,
     merged by many tasks instead of one.  Every item falls in exactly one
     slice, so the key's top ``k`` lie among the slices' top ``k``; the
     candidates (at most ``k * buckets`` per key) are ranked by a window.
-    Columns: ``key, rank, item, count, total``.
+    ``key`` may name several columns.  Columns: ``key, rank, item, count, total``.
     """
-    sliced = items.select(key, item, F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)).alias("_slice"))
-    per_slice = sliced.groupBy(key, "_slice").agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    sliced = items.select(*keys, item, F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)).alias("_slice"))
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
         F.count(F.col(item)).alias("_n"), approx_top(F.col(item), k, tracked).alias("_top"))
-    by_key = Window.partitionBy(key)
-    with_total = per_slice.select(key, F.sum("_n").over(by_key).alias("total"), "_top")
-    ranked = (with_total.select(key, "total", F.explode("_top").alias("_t"))
-              .select(key, "total", F.col("_t.item").alias(item), F.col("_t.count").alias("count")))
-    order = Window.partitionBy(key).orderBy(F.col("count").desc(), F.col(item))
+    by_key = Window.partitionBy(*keys)
+    with_total = per_slice.select(*keys, F.sum("_n").over(by_key).alias("total"), "_top")
+    ranked = (with_total.select(*keys, "total", F.explode("_top").alias("_t"))
+              .select(*keys, "total", F.col("_t.item").alias(item), F.col("_t.count").alias("count")))
+    order = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col(item))
     return (ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(key, "rank", item, "count", "total"))
+            .select(*keys, "rank", item, "count", "total"))

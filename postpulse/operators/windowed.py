@@ -91,6 +91,11 @@ def windowed_engagement(posts: DataFrame, window: str = HOUR, t: E.Thresholds =
     group of its own.
     """
     timed = posts.select(event_time(F.col("CreatedAt")).alias("time"), *post_measures(t), F.col("Lang"))
+    return windowed_metrics(timed, window, watermark)
+
+
+def windowed_metrics(timed: DataFrame, window: str = HOUR, watermark: str | None = None) -> DataFrame:
+    """The metrics of ``windowed_engagement`` from ``time``, ``Lang`` and the per-post measures."""
     if watermark:
         timed = timed.withWatermark("time", watermark)
     agg = timed.groupBy(F.window("time", window).alias("window"), "Lang").agg(*metric_aggregates())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import engagement as E
 from postpulse.functions import text as X
+from postpulse.functions.time import event_time
 from postpulse.operators import windowed as W
 from postpulse.operators.parse import is_valid_post
 
@@ -93,8 +94,10 @@ def deduplicated_analytics(captures: DataFrame, window: str = W.HOUR,
                            thresholds: E.Thresholds = E.DEFAULT) -> DataFrame:
     """Windowed engagement metrics counting each post once, by its latest capture."""
     flat = flat_archive(captures, W.METRIC_INPUTS, extra=["ingested_at"])
-    latest = latest_captures(flat, count_name=None).drop("ingested_at")
-    return W.windowed_engagement(valid_captures(latest), window, thresholds)
+    # Measured first, so that no text is sorted or shuffled with the captures.
+    measured = flat.select("ingested_at", "Lang", event_time(F.col("CreatedAt")).alias("time"),
+                           is_valid_post(F.col("Text"), F.col("CreatedAt")).alias("valid"), *W.post_measures(thresholds))
+    return W.windowed_metrics(latest_captures(measured, count_name=None).where("valid"), window)
 
 
 def archive_term_frequencies(captures: DataFrame) -> DataFrame:

@@ -97,3 +97,12 @@ def approx_word_counts(messages: DataFrame, window: str = W.HOUR) -> DataFrame:
     est = K.count_min_counts(occ, ["start", "Lang"], "WordToken", "approx_count")
     end = F.col("start") + F.expr(f"INTERVAL {window}")
     return est.select("start", end.alias("end"), "Lang", "WordToken", "approx_count")
+
+
+def approx_top_words(messages: DataFrame, k: int = 10, window: str = W.HOUR) -> DataFrame:
+    """Per window and language, the ``k`` most frequent tokens with estimated counts and ranks."""
+    posts = as_posts(messages, ["CreatedAt", "Lang", "Text"])
+    words = N.token_occurrences(posts).select(F.window("time", window).start.alias("start"), "Lang", "WordToken")
+    top = K.top_items(words, ["start", "Lang"], "WordToken", k, buckets=8)
+    return top.select("start", (F.col("start") + F.expr(f"INTERVAL {window}")).alias("end"), "Lang",
+                      F.col("rank").cast("int"), "WordToken", F.col("count").cast("bigint").alias("approx_count"))

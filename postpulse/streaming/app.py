@@ -15,6 +15,7 @@ checkpoint fixes it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,17 @@ def start_feature_app(messages: DataFrame, checkpoint_root: str, sink: SinkStart
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query stops, then stop the rest; re-raise the first failure."""
+    """Block until one of ``queries`` stops, then stop the rest; re-raise the first failure.
+
+    Other queries of the session, ended or running, make no difference.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(0.5)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries:
         err = q.exception()
         if err is not None:
