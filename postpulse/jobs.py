@@ -20,7 +20,7 @@ from postpulse.plans import landed as L
 from postpulse.plans import quality as QA
 from postpulse.plans import sketches as K
 from postpulse.plans import sql_queries as Q
-from postpulse.session import new_run_dir
+from postpulse.session import new_run_dir, saved
 from postpulse.sources import tables as T
 
 
@@ -54,6 +54,16 @@ def hashtag_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return A.hashtag_counts(T.bus_records(spark, folder), window=W.DAY)
 
 
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and language, the ten hashtags that rise most above the day before."""
+    return A.trending_hashtags(T.bus_records(spark, folder))
+
+
+def late_export_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected metrics of exported hours that late posts have changed."""
+    return A.late_export_corrections(T.bus_records(spark, folder))
+
+
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly occurrences of each mentioned screen name per language."""
     return A.mention_counts(T.bus_records(spark, folder))
@@ -203,6 +213,16 @@ def latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
     return R.latest_post_state(T.post_archive(spark, folder))
 
 
+def incremental_post_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the archive's captures into the stored post state; the new state is written as a table."""
+    return saved(R.upsert_post_state(T.post_state(spark, folder), T.post_archive(spark, folder)), "post-state")
+
+
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations reassembled from the archive's reply links."""
+    return R.reply_threads(T.post_archive(spark, folder))
+
+
 def deduplicated_archive_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly engagement metrics per language counting each archived post once."""
     return R.deduplicated_analytics(T.post_archive(spark, folder))

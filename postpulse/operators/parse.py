@@ -17,6 +17,11 @@ from postpulse import schema as S
 
 STATUS_COL = "status"
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+#: Written behind a message to see where its first JSON value ends.
+END_MARK = "end of message 7c1f"
+
 
 def decode_text(value: Column) -> Column:
     """Message bytes as UTF-8 text.
@@ -27,6 +32,16 @@ def decode_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text opens an object and holds no second value or other text after it.
+
+    With the message as the first element of an array, the next element is the
+    end mark only if the message is a single value.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    return text.rlike(r"^\s*\{") & (F.get_json_object(marked, "$[1]") == END_MARK)
+
+
 def _envelope(fields: Sequence[str] | None) -> T.StructType:
     status = S.STATUS if fields is None else S.prune_status(list(fields))
     return T.StructType([T.StructField("payload", status, True)])
@@ -36,10 +51,11 @@ def parse_status(value: Column, fields: Sequence[str] | None = None) -> Column:
     """The ``payload`` struct of a JSON envelope, null when there is none.
 
     ``fields`` lists the dotted status paths the caller needs; only those are
-    materialised by the parser.  Null, empty and malformed messages, and bare
-    statuses without the envelope, give null.
+    materialised by the parser.  Null, empty and malformed messages, messages
+    with anything after the envelope, and bare statuses give null.
     """
-    return F.from_json(decode_text(value), _envelope(fields)).getField("payload")
+    text = decode_text(value)
+    return F.when(is_one_object(text), F.from_json(text, _envelope(fields), STRICT_JSON).getField("payload"))
 
 
 def with_status(df: DataFrame, fields: Sequence[str] | None = None, value_col: str = "value",

@@ -8,7 +8,7 @@ the fields a query needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import engagement as E
@@ -16,7 +16,7 @@ from postpulse.functions.languages import language_name
 from postpulse.functions.time import event_time, part_of_day, utc_date
 from postpulse.operators import entities as N
 from postpulse.operators import windowed as W
-from postpulse.operators.parse import STATUS_COL, as_posts, is_valid_post, with_status
+from postpulse.operators.parse import STATUS_COL, as_posts, is_valid_post, parse_posts, with_status
 
 
 def engagement_analytics(messages: DataFrame, window: str = W.HOUR, thresholds: E.Thresholds = E.DEFAULT,
@@ -134,3 +134,38 @@ def reply_counts(messages: DataFrame, window: str = W.HOUR, watermark: str | Non
     agg = replies.groupBy(F.window("time", window).alias("window"), "InReplyToUserId").agg(
         F.count(F.lit(1)).alias("replies"))
     return agg.select("window.start", "window.end", "InReplyToUserId", "replies")
+
+
+def trending_hashtags(messages: DataFrame, top: int = 10) -> DataFrame:
+    """Per hour and language, the ``top`` hashtags that rise most above their own average of the day before.
+
+    ``score`` is 24 times the hour's count less the count of the 24 hours
+    before; only positive scores rank, ties by hashtag.
+    """
+    second = F.unix_seconds("start")
+    day_before = Window.partitionBy("Lang", "Hashtag").orderBy(second).rangeBetween(-86400, -1)
+    rising = (hashtag_counts(messages).where("Hashtag IS NOT NULL")
+              .withColumn("previous_day", F.coalesce(F.sum("CountHashtag").over(day_before), F.lit(0)))
+              .withColumn("score", 24 * F.col("CountHashtag") - F.col("previous_day")).where("score > 0"))
+    best = Window.partitionBy("start", "Lang").orderBy(F.desc("score"), "Hashtag")
+    return rising.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "start", "end", "Lang", "rank", "Hashtag", "CountHashtag", "previous_day", "score")
+
+
+def late_export_corrections(messages: DataFrame, arrival: str = "timestamp") -> DataFrame:
+    """Corrected metrics of the exported hours that later posts have changed.
+
+    An hour is exported once, an hour after its end.  Posts arriving from then
+    on are late; hours and languages without late posts give no row.
+    """
+    posts = parse_posts(messages, W.METRIC_INPUTS, keep=[arrival])
+    timed = posts.select(F.window(event_time(F.col("CreatedAt")), W.HOUR).alias("window"), "Lang", arrival,
+                         *W.post_measures(E.STRICT))
+    late = F.coalesce(F.col(arrival) >= F.col("window.end") + F.expr("INTERVAL 1 HOUR"), F.lit(False))
+    groups = timed.withColumn("late", late).groupBy("window", "Lang").agg(
+        *W.metric_aggregates(), F.count_if(~F.col("late")).alias("exported_posts"), F.count_if("late").alias("late_posts"))
+    changed = groups.where("late_posts > 0").select("window.start", "window.end", "Lang", *W.METRIC_NAMES,
+                                                    "exported_posts", "late_posts")
+    added = enrich(changed)
+    counts = ["exported_posts", "late_posts"]
+    return added.select(*[c for c in added.columns if c not in counts], *counts)

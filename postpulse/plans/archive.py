@@ -17,7 +17,9 @@ from postpulse.functions import engagement as E
 from postpulse.functions import text as X
 from postpulse.functions.time import event_time
 from postpulse.operators import windowed as W
+from postpulse.operators.components import lowest_reachable
 from postpulse.operators.parse import is_valid_post
+from postpulse.session import saved
 
 # Archive fields under the flat post names used by the analytics.
 ARCHIVE_FLAT = {
@@ -79,17 +81,37 @@ def latest_post_state(captures: DataFrame) -> DataFrame:
 def upsert_post_state(state: DataFrame, captures: DataFrame) -> DataFrame:
     """Merge a batch of new captures into a previous ``latest_post_state`` result.
 
-    The latest capture wins and capture counts add up, so upserting batches one
-    at a time gives the same rows as ``latest_post_state`` over all of them.
+    The latest capture wins, the stored one on equal times, and capture counts
+    add up, so upserting batches one at a time gives the same rows as
+    ``latest_post_state`` over all of them.
     """
     batch = latest_post_state(captures)
-    both = state.select(*STATE_COLUMNS, "captures").unionByName(batch.select(*STATE_COLUMNS, "captures"))
+    both = state.select(*STATE_COLUMNS, "captures", F.lit(True).alias("stored")).unionByName(
+        batch.select(*STATE_COLUMNS, "captures", F.lit(False).alias("stored")))
     others = [c for c in STATE_COLUMNS if c != "Id"]
-    merged = both.groupBy("Id").agg(F.max_by(F.struct(*others), F.col("ingested_at")).alias("latest"),
+    merged = both.groupBy("Id").agg(F.max_by(F.struct(*others), F.struct("ingested_at", "stored")).alias("latest"),
                                     F.sum("captures").alias("captures"))
     return merged.select("Id", *[F.col("latest").getField(c).alias(c) for c in others], "captures")
 
 
+def reply_threads(captures: DataFrame) -> DataFrame:
+    """Conversations of two or more posts: size, authors and time span of each.
+
+    A reply shares a thread with the post it answers, captured or not, and
+    with all other replies to it, over any distance.  A thread is named by its
+    smallest post id.
+    """
+    flat = captures.select("Id", "ingested_at", "CreatedAt", F.col("User.Id").alias("author"),
+                           F.when(F.col("InReplyToStatusId") > 0, F.col("InReplyToStatusId").cast("string")).alias("target"))
+    posts = saved(latest_captures(flat, count_name=None), "thread-posts")
+    reached = lowest_reachable(posts.select("Id", "target"))
+    threads = posts.join(reached, posts.Id == reached.node).groupBy("lowest").agg(
+        F.min("Id").alias("thread_id"), F.count(F.lit(1)).alias("posts"), F.count("target").alias("replies"),
+        F.count_distinct("author").alias("authors"), F.min(event_time(F.col("CreatedAt"))).alias("first_post"),
+        F.max(event_time(F.col("CreatedAt"))).alias("last_post"))
+    return threads.where("posts > 1").drop("lowest")
+
+
 def deduplicated_analytics(captures: DataFrame, window: str = W.HOUR,
                            thresholds: E.Thresholds = E.DEFAULT) -> DataFrame:
     """Windowed engagement metrics counting each post once, by its latest capture."""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse import schema as S
+from postpulse.operators.parse import STRICT_JSON, is_one_object
 
 CORRUPT = "_corrupt_record"
 
@@ -38,7 +39,7 @@ AUDIT_ENVELOPE = T.StructType([
 def audit_parse(value_col: str = "value") -> F.Column:
     """The message parsed with the audit schema, with the raw text of any record that did not fit it."""
     text = F.col(value_col).cast("string")
-    return F.from_json(text, AUDIT_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, AUDIT_ENVELOPE, STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def failure_reason(value_col: str = "value", parsed_col: str = "parsed") -> F.Column:
@@ -50,13 +51,17 @@ def failure_reason(value_col: str = "value", parsed_col: str = "parsed") -> F.Co
     text = value.cast("string")
     parsed = F.col(parsed_col)
     clean = parsed.getField(CORRUPT).isNull() & parsed.getField("payload").isNotNull()
-    payload_text = F.get_json_object(text, "$.payload")
+    one_object = F.coalesce(is_one_object(text), F.lit(False))
+    # Read again only where the schema gave no payload.
+    whole = F.try_parse_json(text)
+    payload_type = F.schema_of_variant(F.try_variant_get(whole, "$.payload", "variant"))
     return (F.when(value.isNull(), "null")
             .when(~F.is_valid_utf8(text), "not_utf8")
+            .when(~one_object, "not_json")
             .when(clean, F.lit(None))
-            .when(F.json_object_keys(text).isNull(), "not_json")
-            .when(F.json_object_keys(payload_text).isNull(), "no_payload")
-            .otherwise("type_mismatch"))
+            .when(parsed.getField("payload").isNotNull() | payload_type.startswith("OBJECT"), "type_mismatch")
+            .when(whole.isNull(), "not_json")
+            .otherwise("no_payload"))
 
 
 def quarantine(records: DataFrame, value_col: str = "value",

@@ -458,3 +458,23 @@ FROM valid GROUP BY 1, 2, Lang, App"""
 HOURLY_REPLY_COUNTS_SQL = f"""WITH {_FLAT_POSTS}
 SELECT {_window(3600)[0]} AS start, {_window(3600)[1]} AS "end", InReplyToUserId, count(*)::BIGINT AS replies
 FROM valid WHERE InReplyToUserId > 0 GROUP BY 1, 2, InReplyToUserId"""
+
+HOURLY_TRENDING_HASHTAGS_SQL = f"""WITH hourly AS (SELECT * FROM ({HOURLY_HASHTAG_COUNTS_SQL}) WHERE Hashtag IS NOT NULL),
+scored AS (SELECT a.start, a."end", a.Lang, a.Hashtag, a.CountHashtag,
+                  coalesce(sum(b.CountHashtag), 0)::BIGINT AS previous_day
+           FROM hourly a LEFT JOIN hourly b ON a.Hashtag = b.Hashtag AND a.Lang IS NOT DISTINCT FROM b.Lang
+                AND b.start < a.start AND b.start >= a.start - INTERVAL 24 HOUR
+           GROUP BY ALL)
+SELECT start, "end", Lang, (row_number() OVER best)::INT AS rank, Hashtag, CountHashtag, previous_day,
+       (24 * CountHashtag - previous_day)::BIGINT AS score
+FROM scored WHERE 24 * CountHashtag > previous_day
+WINDOW best AS (PARTITION BY start, Lang ORDER BY 24 * CountHashtag - previous_day DESC, Hashtag)
+QUALIFY row_number() OVER best <= 10"""
+
+UPSERTED_POST_STATE_SQL = """WITH known AS (
+  SELECT Id, CreatedAt, Text, Lang, "User".Id AS UserId, FavoriteCount, RetweetCount, ingested_at, 1 AS n, 0 AS stored
+  FROM post_statuses
+  UNION ALL
+  SELECT Id, CreatedAt, Text, Lang, UserId, FavoriteCount, RetweetCount, ingested_at, captures, 1 FROM post_state)
+SELECT * EXCLUDE (n, stored), (sum(n) OVER (PARTITION BY Id))::BIGINT AS captures
+FROM known QUALIFY row_number() OVER (PARTITION BY Id ORDER BY ingested_at DESC, stored DESC) = 1"""

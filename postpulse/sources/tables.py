@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 BUS_RECORDS = "post_records"
 LANDED_LINES = "post_files"
 POST_ARCHIVE = "post_statuses"
+POST_STATE = "post_state"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,3 +36,8 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def post_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Already parsed post captures, one row per capture, with ingested_at."""
     return read_table(spark, folder, POST_ARCHIVE)
+
+
+def post_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored latest capture of each post, with the number of captures so far."""
+    return read_table(spark, folder, POST_STATE)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("post_records", "post_files", "post_statuses")
+TABLES = ("post_records", "post_files", "post_statuses", "post_state")
 
 
 def _norm(v):

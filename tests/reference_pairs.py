@@ -14,6 +14,8 @@ PAIRS = {
     "deduplicated_archive_analytics": (jobs.deduplicated_archive_analytics,
                                        R.LATEST_CAPTURE_HOURLY_ENGAGEMENT_SQL),
     "hashtag_counts": (jobs.hashtag_counts, R.HOURLY_HASHTAG_COUNTS_SQL),
+    "trending_hashtags": (jobs.trending_hashtags, R.HOURLY_TRENDING_HASHTAGS_SQL),
+    "incremental_post_state": (jobs.incremental_post_state, R.UPSERTED_POST_STATE_SQL),
     "hashtag_counts_daily": (jobs.hashtag_counts_daily, R.DAILY_HASHTAG_COUNTS_SQL),
     "mention_counts": (jobs.mention_counts, R.HOURLY_MENTION_COUNTS_SQL),
     "mention_counts_daily": (jobs.mention_counts_daily, R.DAILY_MENTION_COUNTS_SQL),

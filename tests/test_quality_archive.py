@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from postpulse import jobs
+from postpulse.operators.parse import parse_posts
 from postpulse.plans import archive as R
 from postpulse.plans import landed as L
 from postpulse.plans import quality as Q
@@ -32,12 +33,20 @@ def test_quarantine_reasons(spark):
         (10, b'{"payload":{"Id":12345678901234567890,"Text":"t","CreatedAt":1}}', None),
         (11, b'{"payload":{"Text":"t"}}', None),
         (12, b'{"payload":{}}', None),
+        (13, b'{"payload":{"Text":"a","CreatedAt":1}}{"payload":{"Text":"b","CreatedAt":1}}', "not_json"),
+        (14, b'{"payload":{"Text":"a","CreatedAt":1}} tail', "not_json"),
+        (15, b"{'payload':{'Text':'a','CreatedAt':1}}", "not_json"),
+        (16, b'{"payload":"{\\"Text\\":\\"a\\"}"}', "no_payload"),
+        (17, b'[{"payload":{"Text":"a","CreatedAt":1}}]', "not_json"),
+        (18, b'{"payload":{"Text":"a","CreatedAt":1}} ]', "not_json"),
+        (19, b' {"payload":{"Text":"}{","CreatedAt":1}}\r\n', None),
     ]
     rows = [("posts.raw", 0, off, v) for off, v, _ in values]
     records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
     got = {r.offset: r.reason for r in Q.quarantine(records).collect()}
     want = {off: reason or "null" for off, v, reason in values if reason is not None or v is None}
     assert got == want
+    assert sorted(r.Text for r in parse_posts(records).collect()) == ["t", "t", "}{"]
 
 
 def test_quarantine_on_tables(spark, sf001):
