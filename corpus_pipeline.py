@@ -4,6 +4,11 @@ Each stage is a function of (spark, documents, folder) that returns the
 documents it keeps; ``run`` applies them in order, writing every result to the
 shared folder before the next stage reads it.  ``folder`` holds the tables that
 stages compare with.
+
+Any column may be null; null, empty and repeated rows pass through each stage
+by the rule its docstring names, and an empty table stays empty.  Further
+columns are carried along, except that one named like a finding of a stage
+(such as ``fingerprint`` or ``spans``) holds that finding afterwards.
 """
 
 from __future__ import annotations
@@ -12,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import decontamination, language, mixing, personal_data, simhash
-from postpulse.llm.tables import saved
+from postpulse.session import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold no language; fill in the language where it is missing."""
+    """Drop documents that hold no language, null and empty texts among them; fill in the language where it is missing."""
     found = docs.withColumn("_found", language.prediction(F.col("text"), language.train(docs, "text", "lang")))
     predicted = F.nullif("_found.language", F.lit(language.UNDETERMINED))
-    return found.where("NOT _found.rejected").withColumn("lang", F.coalesce("lang", predicted)).drop("_found")
+    return found.where("NOT _found.rejected").withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +55,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row for each copy of a document that the mix of sources takes, numbered in ``copy``."""
     mix = mixing.mixed(mixing.with_size(docs, "text"), "source", "doc_id").where("copies > 0")
-    return mix.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    kept = [c for c in docs.columns if c != "copy"]
+    return mix.select(*kept, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.components import lowest_reachable
-from postpulse.llm.tables import lists, saved
+from postpulse.operators.components import lowest_reachable
+from postpulse.llm.tables import lists
+from postpulse.session import saved
 
 HASH_SEED = 42
 QUARTERS = (0, 16, 32, 48)

@@ -4,20 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from postpulse.session import new_run_dir
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    The copy is computed once, survives lost executors and cuts the lineage.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, purpose)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def lists(column: pa.Array) -> list[np.ndarray]:
