@@ -39,7 +39,8 @@ def is_one_object(text: Column) -> Column:
     end mark only if the message is a single value.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-    return text.rlike(r"^\s*\{") & (F.get_json_object(marked, "$[1]") == END_MARK)
+    opens = text.startswith("{") | text.rlike(r"^\s*\{")
+    return opens & (F.get_json_object(marked, "$[1]") == END_MARK)
 
 
 def _envelope(fields: Sequence[str] | None) -> T.StructType:
