@@ -14,8 +14,10 @@ from postpulse.operators import windowed as W
 from postpulse.operators import parse as P
 from postpulse.plans import analytics as A
 from postpulse.plans import archive as R
+from postpulse.plans import archive_build as B
 from postpulse.plans import export as X
 from postpulse.plans import features as FE
+from postpulse.plans import influence as I
 from postpulse.plans import landed as L
 from postpulse.plans import quality as QA
 from postpulse.plans import sketches as K
@@ -300,3 +302,22 @@ def source_app_counts(spark: SparkSession, folder: str) -> DataFrame:
 def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly replies per replied-to account (positive InReplyToUserId)."""
     return A.reply_counts(T.bus_records(spark, folder))
+
+
+def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every account in the network of who mentions whom."""
+    return I.influential_accounts(T.bus_records(spark, folder))
+
+
+def tf_idf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Term-frequency vectors of valid posts, weighted by how rare each bucket is."""
+    return FE.tf_idf_vectors(T.bus_records(spark, folder))
+
+
+def post_archive_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archive each post of the bus and the landed files once, by date, under ``root``; bad messages go aside.
+
+    Without a root, the archive goes to a fresh folder under the session's checkpoint root.
+    """
+    root = root or new_run_dir(spark, "post-archive")
+    return B.build_archive(spark, T.bus_records(spark, folder), T.landed_lines(spark, folder), root)

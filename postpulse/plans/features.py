@@ -19,6 +19,7 @@ from postpulse.functions import text as X
 from postpulse.functions.languages import language_name
 from postpulse.functions.time import epoch_seconds_of_text, event_time, part_of_day, utc_hour
 from postpulse.operators.parse import as_posts, author_locations
+from postpulse.session import saved
 
 
 def text_lengths(messages: DataFrame) -> DataFrame:
@@ -83,6 +84,27 @@ def term_frequencies(messages: DataFrame, drop_stop_words: bool = False) -> Data
     return with_words.select("Id", "Text", "words", X.term_frequencies(F.col("words")).alias("rawFeatures"))
 
 
+def tf_idf_vectors(messages: DataFrame) -> DataFrame:
+    """Term-frequency vectors weighted by rarity: ``Id, features``, one row per valid post.
+
+    A bucket weighs its frequency in the post times ln((posts + 1) / (posts
+    with the bucket + 1)).  The weights of all buckets are one array, whose
+    length is the fixed number of buckets whatever the vocabulary, so no vector
+    is shuffled.
+    """
+    vectors = saved(term_frequencies(messages).select("Id", "rawFeatures"), "term-frequencies")
+    holding = vectors.select(F.explode("rawFeatures.index").alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("posts"))
+    buckets = vectors.sparkSession.range(X.NUM_FEATURES).join(holding, "id", "left").select(
+        F.struct("id", F.coalesce("posts", F.lit(0)).alias("posts")).alias("bucket"))
+    rarity = F.log((F.lit(vectors.count()) + 1) / (F.col("bucket.posts") + 1))
+    ordered = F.array_sort(F.collect_list(F.struct("bucket.id", rarity.alias("rarity"))))
+    weights = buckets.agg(ordered.getField("rarity").alias("weights")).scalar()
+    weighted = F.transform("rawFeatures", lambda e: F.struct(
+        e["index"].alias("index"), (e["tf"] * F.get("weights", e["index"])).alias("weight")))
+    return vectors.withColumn("weights", weights).select("Id", weighted.alias("features"))
+
+
 def location_bigrams(messages: DataFrame) -> DataFrame:
     """Word bigrams of the author location of every message that carries one.
 
@@ -135,8 +157,8 @@ def token_buckets(messages: DataFrame) -> DataFrame:
 def tf_bucket_collisions(messages: DataFrame) -> DataFrame:
     """Feature buckets shared by two or more distinct tokens.
 
-    Grouping distinct tokens by bucket keeps a group as large as the bucket's
-    tokens, which the hash spreads evenly, so no group grows with the data.
+    A group holds the distinct tokens of one bucket: the vocabulary, spread
+    evenly over all buckets by the hash.
     """
     buckets = token_buckets(messages)
     grouped = buckets.groupBy("bucket").agg(
