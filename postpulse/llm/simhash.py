@@ -98,15 +98,15 @@ def near_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096) -> D
     """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``radius`` bits.
 
     Not every near pair is returned, but every near pair is connected through
-    returned links.  Cells that hold more than ``tile_rows`` fingerprints are
-    split into several tiles.
+    returned links.  A cell that holds more than ``tile_rows`` fingerprints is
+    split into several tiles; the others stay whole, however large one is.
     """
     cell = sum((F.bit_count(F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit(0xFFFF))).cast("long")
                 * CELL_BASE ** i for i, at in enumerate(QUARTERS)), F.lit(0).cast("long"))
     cells = fingerprints.select("fingerprint", cell.alias("cell"))
-    largest = cells.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
-    splits = -(-largest // tile_rows) or 1
-    tiles = (cells.groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.lit(splits)).alias("split"))
+    # Four counts from 0 to 16 make at most 83,521 cells.
+    sizes = F.broadcast(cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("splits")))
+    tiles = (cells.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("splits")).alias("split"))
              .agg(F.collect_list("fingerprint").alias("tile")))
     steps = [sum(d * CELL_BASE ** i for i, d in enumerate(ds))
              for ds in product(range(-radius, radius + 1), repeat=len(QUARTERS)) if sum(map(abs, ds)) <= radius]
