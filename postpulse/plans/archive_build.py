@@ -56,11 +56,11 @@ def archived_posts(parsed: DataFrame) -> DataFrame:
 def build_archive(spark: SparkSession, records: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Write ``root/posts``, one folder per date, and ``root/set_aside``; return the archived posts.
 
-    Every message is parsed once.  Posts are dealt by date and id, so a busy
-    date is written by several tasks.
+    Every message is parsed once.  Posts are dealt by date for writing, which
+    gives each date few files; adaptive execution splits a busy date.
     """
     parsed = saved(parsed_messages(delivered_messages(records, lines)), "parsed-messages")
     unusable_messages(parsed).write.parquet(f"{root.rstrip('/')}/set_aside")
     posts = archived_posts(parsed)
-    posts.write.partitionBy("date").parquet(f"{root.rstrip('/')}/posts")
+    posts.hint("rebalance", F.col("date")).write.partitionBy("date").parquet(f"{root.rstrip('/')}/posts")
     return spark.read.schema(posts.schema).parquet(f"{root.rstrip('/')}/posts").select(*posts.columns)
