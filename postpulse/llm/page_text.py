@@ -2,10 +2,10 @@
 
 Every element of a page is a token, told apart by its path of ancestors.  Tokens
 that occur equally often in each page of a host form an equivalence class;
-classes found in most pages, nested in one another, are the host's template.
-What a page puts into the template's slots is its own content, while slots that
-hold the same text everywhere are boilerplate.  Where a page marks its article,
-only slots inside it count.
+classes of several tokens found in most pages are the host's template.  What a
+page puts into the template's slots is its own content, while text that most
+pages hold in the same slot is boilerplate, also inside an article.  Of what
+remains, the marked article is taken if it makes up most of it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that a new one of the same name closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 ARTICLE = {"article", "main"}
-BOILERPLATE = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button",
-               "select", "textarea", "iframe", "object", "svg", "dialog", "menu"}
+#: Elements whose text is never part of the main text.
+UNREAD = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select", "textarea",
+          "iframe", "object", "svg", "dialog", "menu"}
+#: Elements that are boilerplate.
+FRAMES = {"header", "form"}
 #: Words of a class, id or role that mark boilerplate.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "consent", "cookie",
          "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -34,23 +38,39 @@ MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "commen
 WORD = re.compile("[a-z]+")
 
 
-class Block(NamedTuple):
-    path: int
-    text: str
-    in_article: bool
+#: What is known of an element: it lies in an article, is a frame, or has a mark.
+IN_ARTICLE, FRAME, MARKED = 1, 2, 4
 
 
-class Page(HTMLParser):
-    """One page as text blocks, and a count of its elements by path.
+def number_of(text: str, seed: int = 0) -> int:
+    """A signed 64-bit hash."""
+    return int.from_bytes(xxhash.xxh64_digest(text, seed % 2 ** 64), "big", signed=True)
 
-    ``paths`` numbers the paths of all pages of a group.
+
+class Page(NamedTuple):
+    """The elements of a page by path, parents first, and its text blocks.
+
+    ``above`` and ``at`` are positions in ``paths``: of an element's parent,
+    and of the element that a text lies in.
     """
 
-    def __init__(self, html: str, paths: dict[tuple[int, str], int]):
+    paths: list[int]
+    above: list[int]
+    counts: list[int]
+    kinds: list[int]
+    at: list[int]
+    texts: list[str]
+
+
+class Reader(HTMLParser):
+    """Reads the HTML of one page into ``page``."""
+
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.paths, self.elements, self.blocks, self.text = paths, Counter(), [], []
-        #: Open elements: name, path, whether in boilerplate, whether in an article.
-        self.open = [("", 0, False, False)]
+        self.page, self.text = Page([0], [0], [1], [0], [], []), []
+        self.positions: dict[tuple[int, str], int] = {}
+        #: Open elements: name, position, whether the text is left out.
+        self.open = [("", 0, False)]
         self.names = Counter()
         self.feed(html)
         self.close()
@@ -58,10 +78,26 @@ class Page(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            _, path, _, in_article = self.open[-1]
-            self.blocks.append(Block(path, text, in_article))
+            self.page.at.append(self.open[-1][1])
+            self.page.texts.append(text)
         self.text = []
 
+    def position(self, above: int, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """Where the path of a new element stands in the page."""
+        marks = MARKS & {
+            w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())}
+        name = " ".join([tag, next((v for k, v in attrs if k == "class" and v), ""), *sorted(marks)])
+        paths, parents, counts, kinds = self.page[:4]
+        at = self.positions.setdefault((above, name), len(paths))
+        if at == len(paths):
+            paths.append(number_of(name, paths[above]))
+            parents.append(above)
+            counts.append(0)
+            kinds.append(IN_ARTICLE * (tag in ARTICLE) | kinds[above] & IN_ARTICLE | FRAME * (tag in FRAMES)
+                         | MARKED * bool(marks))
+        counts[at] += 1
+        return at
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             return
@@ -73,13 +109,10 @@ class Page(HTMLParser):
             return
         if tag in SELF_CLOSING and self.names[tag]:
             self.leave(tag, {"ul", "ol", "dl", "table", "div", "article", "section", "select"})
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())}
-        _, parent, hidden, in_article = self.open[-1]
-        named = next((v for k, v in attrs if k == "class"), None)
-        path = self.paths.setdefault((parent, f"{tag}.{named}" if named else tag), len(self.paths) + 1)
-        self.elements[path] += 1
+        _, above, unread = self.open[-1]
+        at = self.position(above, tag, attrs)
         self.names[tag] += 1
-        self.open.append((tag, path, hidden or tag in BOILERPLATE or bool(marks & MARKS), in_article or tag in ARTICLE))
+        self.open.append((tag, at, unread or tag in UNREAD))
 
     def leave(self, tag: str, stop: set[str] = frozenset()) -> None:
         """Close the innermost ``tag`` and all within it, unless an element of ``stop`` lies between."""
@@ -102,50 +135,60 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def template_of(pages: list[Page], paths: dict[tuple[int, str], int]) -> set[int]:
-    """Paths of the elements that belong to the pages' common template."""
-    vectors = defaultdict(list)
-    for k, page in enumerate(pages):
-        for path, count in page.elements.items():
-            vectors[path].append((k, count))
-    classes = defaultdict(list)
-    for path, vector in vectors.items():
-        classes[tuple(vector)].append(path)
-    frequent = {p for vector, members in classes.items() if 2 * len(vector) > len(pages) for p in members}
-    template = {0}
-    for (parent, _), path in paths.items():  # parents are numbered before their children
-        if parent in template and path in frequent:
-            template.add(path)
-    return template
+def slots_of(page: Page, template: set[int]) -> list[int | None]:
+    """The template slot of each element of a page; None if the element is boilerplate."""
+    slots: list[int | None] = [0]
+    for path, above, kind in list(zip(page.paths, page.above, page.kinds))[1:]:
+        if slots[above] is None or kind & (FRAME | MARKED):
+            slots.append(None)
+        else:
+            slots.append(path if path in template else slots[above])
+    return slots
+
+
+def slot_texts(page: Page, slots: list[int | None]) -> list[tuple[int, str, int]]:
+    """A number for slot and text, the text, and its element's kind, of all text outside boilerplate."""
+    return [(number_of(text, slots[at]), text, page.kinds[at]) for at, text in zip(page.at, page.texts)
+            if slots[at] is not None]
+
+
+def text_of(page: Page, slots: list[int | None], repeated: set[int]) -> str:
+    """The main text of a page, given the numbers of slot texts that most pages of its host repeat.
+
+    When repeated text makes up most of an article, the page is a near copy of
+    others rather than filled with boilerplate, and keeps it.
+    """
+    size = lambda found: sum(len(text) for _, text, _ in found)
+    found = slot_texts(page, slots)
+    own = [x for x in found if x[0] not in repeated]
+    if size(x for x in found if x[0] in repeated and x[2] & IN_ARTICLE) > size(own):
+        own = [x for x in found if x[0] not in repeated or x[2] & IN_ARTICLE]
+    article = [x for x in own if x[2] & IN_ARTICLE]
+    return " ".join(text for _, text, _ in (article if 2 * size(article) >= size(own) else own))
 
 
 def main_texts(pages: list[str | None], least_pages: int = 3) -> list[str]:
-    """Main text of each page of one host.
+    """Main text of each page of one host, all held in memory.
 
-    Pages that mark an article give all text in it but boilerplate elements.
-    Of other pages, text repeated in the same template slot of most pages is
-    dropped too, when there are at least ``least_pages`` different pages.
+    With fewer than ``least_pages`` different pages there is no template to
+    deduce, and pages are read by their markup alone.
     """
-    paths: dict[tuple[int, str], int] = {}
-    parsed = {html: Page(html, paths) for html in dict.fromkeys(pages) if html}
-    template = template_of(list(parsed.values()), paths)
-    above = {path: parent for (parent, _), path in paths.items()}
-
-    def slot(path: int) -> int:
-        while path not in template:
-            path = above[path]
-        return path
-
-    fixed: set[tuple[int, str]] = set()
-    if len(parsed) >= least_pages and not all(any(b.in_article for b in p.blocks) for p in parsed.values()):
-        seen = Counter(x for page in parsed.values() for x in {(slot(b.path), b.text) for b in page.blocks})
-        fixed = {x for x, n in seen.items() if 2 * n > len(parsed)}
-
-    def text_of(page: Page) -> str:
-        article = [b.text for b in page.blocks if b.in_article]
-        return " ".join(article or [b.text for b in page.blocks if (slot(b.path), b.text) not in fixed])
-
-    texts = {html: text_of(page) for html, page in parsed.items()}
+    read = {html: Reader(html).page for html in dict.fromkeys(pages) if html}
+    template, repeated = set(), set()
+    if len(read) >= least_pages:
+        vectors = defaultdict(list)
+        for k, page in enumerate(read.values()):
+            for path, count in zip(page.paths, page.counts):
+                vectors[path].append((k, count))
+        classes = defaultdict(list)
+        for path, vector in vectors.items():
+            if 2 * len(vector) > len(read):
+                classes[tuple(vector)].append(path)
+        template = {path for members in classes.values() if len(members) > 1 for path in members}
+        seen = Counter(n for page in read.values()
+                       for n in {n for n, *_ in slot_texts(page, slots_of(page, template))})
+        repeated = {n for n, count in seen.items() if 2 * count > len(read)}
+    texts = {html: text_of(page, slots_of(page, template), repeated) for html, page in read.items()}
     return [texts.get(html, "") for html in pages]
 
 

@@ -36,3 +36,17 @@ def test_tables_with_nulls_large_hosts_and_clashing_columns(spark):
     got = {r["page_id"]: r["main_text"] for r in collected(with_main_text(pages, "host", "html", group_pages=7))}
     assert got == {k: f"text {k}" for k in range(60)} | {70: "", 71: "", 72: "<", 73: "deep"}
     assert with_main_text(pages.limit(0), "host", "html").count() == 0
+
+
+def test_text_repeated_in_articles_is_dropped_and_near_copies_keep_theirs():
+    notice = "<p class='n7'>Read this on every page</p>"
+    pages = [page(k, f"<article><p>{invented_text(k, 30)}</p>{notice}</article>") for k in range(6)]
+    assert main_texts(pages) == [invented_text(k, 30) for k in range(6)]
+    copies = [page(k, f"<article><p>{invented_text(1, 30)}</p><p>{k}</p></article>") for k in range(6)]
+    assert main_texts(copies) == [f"{invented_text(1, 30)} {k}" for k in range(6)]
+
+
+def test_main_text_beside_a_teaser_article():
+    pages = [page(k, f"<article>See also</article><div class='x2'><p>{invented_text(k, 40)}</p></div>") for k in range(6)]
+    assert main_texts(pages) == [invented_text(k, 40) for k in range(6)]
+    assert invented_text(0, 40) in main_texts(pages[:1])[0]
