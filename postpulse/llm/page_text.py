@@ -29,8 +29,10 @@ ARTICLE = {"article", "main"}
 #: Elements whose text is never part of the main text.
 UNREAD = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select", "textarea",
           "iframe", "object", "svg", "dialog", "menu"}
-#: Elements that are boilerplate.
+#: Elements that are boilerplate unless they hold the page's title or main part.
 FRAMES = {"header", "form"}
+#: Elements that no class, id or role turns into boilerplate.
+WHOLE = {"html", "body", "main", "article"}
 #: Words of a class, id or role that mark boilerplate.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "consent", "cookie",
          "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -38,8 +40,8 @@ MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "commen
 WORD = re.compile("[a-z]+")
 
 
-#: What is known of an element: it lies in an article, is a frame, or has a mark.
-IN_ARTICLE, FRAME, MARKED = 1, 2, 4
+#: What is known of an element: it lies in an article, is a frame, has a mark, or holds the title or main part.
+IN_ARTICLE, FRAME, MARKED, HOLDS_MAIN = 1, 2, 4, 8
 
 
 def number_of(text: str, seed: int = 0) -> int:
@@ -84,7 +86,7 @@ class Reader(HTMLParser):
 
     def position(self, above: int, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """Where the path of a new element stands in the page."""
-        marks = MARKS & {
+        marks = set() if tag in WHOLE else MARKS & {
             w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())}
         name = " ".join([tag, next((v for k, v in attrs if k == "class" and v), ""), *sorted(marks)])
         paths, parents, counts, kinds = self.page[:4]
@@ -113,6 +115,11 @@ class Reader(HTMLParser):
         at = self.position(above, tag, attrs)
         self.names[tag] += 1
         self.open.append((tag, at, unread or tag in UNREAD))
+        if tag in ("h1", "main"):
+            kinds = self.page.kinds
+            while at and not kinds[at] & HOLDS_MAIN:
+                kinds[at] |= HOLDS_MAIN
+                at = self.page.above[at]
 
     def leave(self, tag: str, stop: set[str] = frozenset()) -> None:
         """Close the innermost ``tag`` and all within it, unless an element of ``stop`` lies between."""
@@ -135,11 +142,16 @@ class Reader(HTMLParser):
             self.text.append(data)
 
 
-def slots_of(page: Page, template: set[int]) -> list[int | None]:
-    """The template slot of each element of a page; None if the element is boilerplate."""
+def slots_of(page: Page, template: set[int], common: set[int] | None) -> list[int | None]:
+    """The template slot of each element of a page; None if the element is boilerplate.
+
+    A mark counts for elements that are ``common`` to the pages of the host, or
+    for all when the host has too few pages to tell.
+    """
     slots: list[int | None] = [0]
     for path, above, kind in list(zip(page.paths, page.above, page.kinds))[1:]:
-        if slots[above] is None or kind & (FRAME | MARKED):
+        marked = kind & FRAME or kind & MARKED and (common is None or path in common)
+        if slots[above] is None or marked and not kind & HOLDS_MAIN:
             slots.append(None)
         else:
             slots.append(path if path in template else slots[above])
@@ -174,7 +186,7 @@ def main_texts(pages: list[str | None], least_pages: int = 3) -> list[str]:
     deduce, and pages are read by their markup alone.
     """
     read = {html: Reader(html).page for html in dict.fromkeys(pages) if html}
-    template, repeated = set(), set()
+    template, common, repeated = set(), None, set()
     if len(read) >= least_pages:
         vectors = defaultdict(list)
         for k, page in enumerate(read.values()):
@@ -184,11 +196,12 @@ def main_texts(pages: list[str | None], least_pages: int = 3) -> list[str]:
         for path, vector in vectors.items():
             if 2 * len(vector) > len(read):
                 classes[tuple(vector)].append(path)
+        common = {path for members in classes.values() for path in members}
         template = {path for members in classes.values() if len(members) > 1 for path in members}
         seen = Counter(n for page in read.values()
-                       for n in {n for n, *_ in slot_texts(page, slots_of(page, template))})
+                       for n in {n for n, *_ in slot_texts(page, slots_of(page, template, common))})
         repeated = {n for n, count in seen.items() if 2 * count > len(read)}
-    texts = {html: text_of(page, slots_of(page, template), repeated) for html, page in read.items()}
+    texts = {html: text_of(page, slots_of(page, template, common), repeated) for html, page in read.items()}
     return [texts.get(html, "") for html in pages]
 
 

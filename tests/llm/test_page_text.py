@@ -50,3 +50,12 @@ def test_main_text_beside_a_teaser_article():
     pages = [page(k, f"<article>See also</article><div class='x2'><p>{invented_text(k, 40)}</p></div>") for k in range(6)]
     assert main_texts(pages) == [invented_text(k, 40) for k in range(6)]
     assert invented_text(0, 40) in main_texts(pages[:1])[0]
+
+
+def test_marks_do_not_hide_whole_pages_titles_or_rare_elements():
+    rare = "<div class='notice'><p>only here</p></div>"
+    pages = [page(k, f"<div class='with-sidebar'><article class='post has-comments'><div class='article-header'><h1>Title {k}</h1></div>"
+                     f"<p>{invented_text(k, 20)}</p>{rare if not k else ''}<div class='share'>share {k}</div></article></div>")
+             .replace("<body>", "<body class='has-sidebar'>") for k in range(6)]
+    assert main_texts(pages) == [f"Title {k} {invented_text(k, 20)}{'' if k else ' only here'}" for k in range(6)]
+    assert main_texts(pages[1:2]) == [f"Title 1 {invented_text(1, 20)}"]
