@@ -15,11 +15,13 @@ from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.session import saved
+
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -64,6 +66,13 @@ class Page(NamedTuple):
     texts: list[str]
 
 
+PAGE = ("struct<paths: array<bigint>, above: array<int>, counts: array<int>, kinds: array<int>, at: array<int>, "
+        "texts: array<string>>")
+PAGE_ARROW = pa.struct([("paths", pa.list_(pa.int64())), *((k, pa.list_(pa.int32())) for k in
+                                                           ("above", "counts", "kinds", "at")),
+                        ("texts", pa.list_(pa.string()))])
+
+
 class Reader(HTMLParser):
     """Reads the HTML of one page into ``page``."""
 
@@ -205,26 +214,57 @@ def main_texts(pages: list[str | None], least_pages: int = 3) -> list[str]:
     return [texts.get(html, "") for html in pages]
 
 
-def with_main_text(pages: DataFrame, host: str, html: str, group_pages: int = 200) -> DataFrame:
+def with_main_text(pages: DataFrame, host: str, html: str, group_pages: int = 200, least_pages: int = 3) -> DataFrame:
     """Add ``main_text`` to every page, replacing a column of that name.
 
-    Pages are compared with others of the same ``host``.  A host of more than
-    ``group_pages`` pages is cut into groups by a hash, each with a template of
-    its own, so no task holds a whole host.  Null and empty pages have an empty
-    text; a host's single page is read by its markup alone.
+    The template and the repeated texts are counted over all different pages of
+    a ``host``, as in ``main_texts``, and joined back to its pages.  No task
+    holds a whole host; ``group_pages`` pages are parsed at a time.  Null and
+    empty pages have an empty text.
     """
-    pages = pages.drop("main_text")
-    large = (pages.groupBy(F.col(host).alias("_host")).count().where(F.col("count") > group_pages)
-             .select("_host", F.ceil(F.col("count") / group_pages).alias("_groups")))
-    large = F.broadcast(large) if large.count() <= 100_000 else large
-    grouped = pages.join(large, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host").withColumn(
-        "_group", F.pmod(F.xxhash64(html, *(c for c, t in pages.dtypes if t in ("bigint", "int"))),
-                         F.coalesce("_groups", F.lit(1)))).drop("_groups")
-
-    def extracted(group: pd.DataFrame) -> pd.DataFrame:
-        return group.drop(columns=[html, "_group"]).assign(main_text=main_texts(
-            [h if isinstance(h, str) else None for h in group[html]]))
-
-    kept = [f for f in pages.schema if f.name != html]
-    schema = type(pages.schema)(kept).add("main_text", "string")
-    return grouped.groupBy(host, "_group").applyInPandas(extracted, schema)
+
+    @F.arrow_udf(PAGE)
+    def read(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([Reader(t).page._asdict() if t else None for t in texts[at:at + group_pages].to_pylist()],
+                          PAGE_ARROW) for at in range(0, len(texts), group_pages)]
+        return pa.concat_arrays(parts) if parts else pa.array([], PAGE_ARROW)
+
+    def slots(page: dict, template: list[int] | None, common: list[int] | None) -> tuple[Page, list[int | None]]:
+        page = Page(**page)
+        return page, slots_of(page, set(template or ()), None if common is None else set(common))
+
+    @F.arrow_udf("array<bigint>")
+    def numbers(page: pa.Array, template: pa.Array, common: pa.Array) -> pa.Array:
+        return pa.array([list({n for n, *_ in slot_texts(*slots(*x))}) for x in zip(
+            page.to_pylist(), template.to_pylist(), common.to_pylist())], pa.list_(pa.int64()))
+
+    @F.arrow_udf("string")
+    def chosen(page: pa.Array, template: pa.Array, common: pa.Array, repeated: pa.Array) -> pa.Array:
+        return pa.array([text_of(*slots(p, t, c), set(r or ())) if p else "" for p, t, c, r in zip(
+            page.to_pylist(), template.to_pylist(), common.to_pylist(), repeated.to_pylist())], pa.string())
+
+    kept = [c for c in pages.columns if c not in (html, "main_text")]
+    parsed = saved(pages.select(*kept, F.xxhash64(host).alias("_host"), F.xxhash64(html).alias("_page"),
+                                read(F.col(html).cast("string")).alias("_read")), "parsed-pages")
+    full = parsed.where("_read IS NOT NULL")
+    sizes = saved(full.select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("pages"))
+                  .where(F.col("pages") >= least_pages), "host-sizes")
+
+    def in_most_pages(counted: DataFrame) -> DataFrame:
+        return counted.where("n > 1").join(sizes, "_host").where("2 * n > pages")
+
+    def each(values: Column) -> DataFrame:
+        """The values of every different page, one a row."""
+        return full.select("_host", "_page", F.explode(values).alias("x")).distinct()
+
+    vectors = each(F.arrays_zip("_read.paths", "_read.counts")).groupBy("_host", F.col("x.paths").alias("path")).agg(
+        F.count("*").alias("n"), F.expr("bit_xor(xxhash64(_page, x.counts))").alias("vector"))
+    classes = in_most_pages(vectors).groupBy("_host", "n", "vector").agg(F.collect_list("path").alias("paths"))
+    templates = saved(classes.groupBy("_host").agg(
+        F.flatten(F.collect_list("paths")).alias("_common"),
+        F.flatten(F.collect_list(F.when(F.size("paths") > 1, F.col("paths")))).alias("_template")), "templates")
+    full = full.join(templates, "_host")
+    seen = each(numbers("_read", "_template", "_common")).groupBy("_host", "x").agg(F.count("*").alias("n"))
+    repeated = saved(in_most_pages(seen).groupBy("_host").agg(F.collect_list("x").alias("_repeated")), "repeated-texts")
+    return parsed.join(templates, "_host", "left").join(repeated, "_host", "left").select(
+        *kept, chosen("_read", "_template", "_common", "_repeated").alias("main_text"))

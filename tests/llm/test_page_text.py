@@ -59,3 +59,13 @@ def test_marks_do_not_hide_whole_pages_titles_or_rare_elements():
              .replace("<body>", "<body class='has-sidebar'>") for k in range(6)]
     assert main_texts(pages) == [f"Title {k} {invented_text(k, 20)}{'' if k else ' only here'}" for k in range(6)]
     assert main_texts(pages[1:2]) == [f"Title 1 {invented_text(1, 20)}"]
+
+
+def test_template_counts_cover_the_whole_host(spark):
+    """A host of many copies of one page, and a notice on just over half of its different pages."""
+    notice = "<div class='x1'>Same words on most</div>"
+    bodies = [f"{notice if k < 21 else ''}<div class='x2'><p>{invented_text(k, 20)}</p></div>" for k in range(40)]
+    rows = [(k, "h", page(k, bodies[k])) for k in range(40)] + [(k, "h", page(0, bodies[0])) for k in range(40, 200)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, html string")
+    got = {r["page_id"]: r["main_text"] for r in collected(with_main_text(pages, "host", "html", group_pages=4))}
+    assert got == {k: invented_text(k if k < 40 else 0, 20) for k in range(200)}
