@@ -6,7 +6,7 @@ as spelled-out addresses or numbers without a country code.  Boosted trees learn
 from the format and the surrounding words which proposals resemble checked
 finds, and a threshold calibrated on held-out proposals selects the rest.
 
-Everything runs as Spark expressions inside the row; no text is shuffled.
+Everything runs as Spark expressions inside the row; no text is shuffled, only the numbers that describe proposals.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.session import saved
+
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 CHECKED = 4
 ADDRESS, NUMBER = 4, 5
@@ -35,6 +37,7 @@ BYTE = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 #: Words shortly before a span that tell what it is.
 CONTEXT = {"says_phone": "(?i)tel|phone|call|mobil|fax", "says_mail": "(?i)mail|contact|write",
            "says_card": "(?i)card|visa|credit|account|iban", "says_code": "(?i)hash|version|isbn|order|commit|serial"}
+CONTEXT_LENGTH = 30
 SPAN = "struct<start: bigint, kind: int, end: bigint>"
 
 
@@ -100,8 +103,8 @@ def features(text: Column, span: Column) -> dict[str, Column]:
     the trees are to find what looks like a checked span without them.
     """
     found = F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
-    before = F.substring(text, F.greatest(span["start"] - 29, F.lit(1)).cast("int"),
-                         F.least(span["start"], F.lit(30)).cast("int"))
+    before = F.substring(text, F.greatest(span["start"] - CONTEXT_LENGTH + 1, F.lit(1)).cast("int"),
+                         F.least(span["start"], F.lit(CONTEXT_LENGTH)).cast("int"))
     count = lambda symbols: F.length(F.regexp_replace(found, f"[^{symbols}]", ""))
     return {k: v.cast("double") for k, v in {
         "kind": span["kind"], "length": F.length(found), "digits": count("0-9"), "dots": count("."), "gaps": count(" -"),
@@ -162,22 +165,28 @@ def calibrated_threshold(scored: DataFrame, least_precision: float) -> float | N
 def personal_spans(docs: DataFrame, text: str, sample: int = 10_000, least_precision: float = 0.95) -> DataFrame:
     """Add ``spans`` (start, kind, end), sorted: all checked finds and the proposals that the trees select.
 
-    Trees and threshold are fitted on up to ``sample`` proposals, chosen by a
-    hash and halved between fitting and calibration; all documents are then
-    scored.  Null and empty texts have no spans.  Columns named ``spans``,
+    Proposals with the same text and the same words before it count once, so
+    copied documents carry no extra weight.  The trees are fitted on up to
+    ``sample`` of them, chosen by a hash from one half; the threshold is
+    calibrated on all others.  Null and empty texts have no spans.  Columns named ``spans``,
     ``checked`` or ``proposed`` are replaced; only ``spans`` is kept.
     """
     found = candidates(docs, text)
-    proposals = (candidates(docs.select(text), text)
-                 .select(F.xxhash64(text).alias("order"), F.explode("proposed").alias("proposal"))
-                 .select("proposal.*", F.xxhash64("order", "proposal.start", "proposal.end").alias("order"))
-                 .orderBy("order").limit(sample))
-    proposals = proposals.sparkSession.createDataFrame(proposals.collect(), proposals.schema).coalesce(1)
-    half = F.pmod("order", F.lit(2))
-    score = boosted_score(proposals.where(half == 0))
+    whole = F.col(text)
+    before = F.greatest(F.col("proposal.start") - CONTEXT_LENGTH, F.lit(0))
+    seen = F.substring(whole, (before + 1).cast("int"), (F.col("proposal.end") - before).cast("int"))
+    proposals = saved(candidates(docs.select(text), text).select(text, F.explode("proposed").alias("proposal"))
+                      .select(F.struct("proposal.*").dropFields("start", "end").alias("x"),
+                              F.xxhash64(seen, "proposal.known", F.col("proposal.end") - F.col("proposal.start")).alias("order"))
+                      .groupBy("order").agg(F.first("x").alias("x")).select("x.*", "order"), "proposals")
+    fitting = F.pmod("order", F.lit(2)) == 0
+    fitted = proposals.where(fitting).orderBy("order").limit(sample)
+    fitted = proposals.sparkSession.createDataFrame(fitted.collect(), proposals.schema).coalesce(1)
+    last = fitted.agg(F.max("order")).first()[0]
+    score = boosted_score(fitted)
     chosen = F.array().cast(f"array<{SPAN}>")
     if score is not None:
-        held_out = proposals.where(half == 1).withColumn("all", F.struct("*"))
+        held_out = proposals.where(~fitting | (F.col("order") > last)).withColumn("all", F.struct("*"))
         threshold = calibrated_threshold(held_out.withColumn("score", score(F.col("all"))), least_precision)
         if threshold is not None:
             new = F.filter("proposed", lambda s: ~s["known"] & (score(s) >= threshold))

@@ -64,3 +64,27 @@ def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a@b.example")]).withColumn("spans", F.lit(1))
     assert [len(r.spans) for r in pii.personal_spans(docs, "text").collect()] == [1]
     assert pii.personal_spans(docs.limit(0), "text").count() == 0
+
+
+def test_copies_do_not_shift_the_selection(spark):
+    """Thousands of copies of a few texts leave the proposals of the others as they are."""
+    rng = random.Random(3)
+    rows = []
+    for k in range(150):
+        n = "".join(rng.choices("0123456789", k=10))
+        rows += [f"phone +1 ({n[:3]}) {n[3:6]}-{n[6:]} now", f"version {n[:4]}{n} of it", f"mail u{n}@mail.example.com please"]
+    rows += ["mail someone(at)mail.example.com please"]
+    copies = [f"version {10 ** 10 + 7 * k} of it" for k in range(20)] * 200
+    spans = lambda texts: {r.text: r.spans for r in pii.personal_spans(
+        documents(spark, list(enumerate(texts))), "text", sample=400).collect()}
+    alone, among = spans(rows + copies[:20]), spans(rows + copies)
+    assert alone == among and [s.kind for s in among[rows[-1]]] == [pii.ADDRESS]
+
+
+def test_threshold_is_calibrated_on_all_proposals_not_fitted(spark, monkeypatch):
+    held_out = []
+    threshold = pii.calibrated_threshold
+    monkeypatch.setattr(pii, "calibrated_threshold", lambda scored, p: held_out.append(scored.count()) or threshold(scored, p))
+    rows = [(k, f"mail u{k}@mail.example.com or version {10 ** 10 + 7 * k} of it") for k in range(300)]
+    pii.personal_spans(documents(spark, rows), "text", sample=100).count()
+    assert held_out == [500]
