@@ -31,10 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each group of near duplicates: the one with the smallest id."""
     rows = saved(docs.withColumns({"fingerprint": simhash.fingerprint(F.col("text")),
                                    "_row": F.monotonically_increasing_id()}), "fingerprinted")
-    groups = simhash.near_duplicate_groups(rows.select("doc_id", "_row", "fingerprint"), "doc_id")
-    # A group is named by its smallest id; without one, by its smallest fingerprint.
-    kept = (groups.where("doc_id <=> component_id").groupBy("component_id", F.expr("if(doc_id IS NULL, fingerprint, 0)"))
-            .agg(F.min("_row").alias("_row")).select("_row"))
+    # Ids may repeat or be null, so groups are formed by row.
+    groups = simhash.near_duplicate_groups(rows.select("doc_id", "_row", "fingerprint"), "_row")
+    kept = (groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
