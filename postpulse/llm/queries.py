@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import (
     decontamination,
+    filter_audit,
     language,
     mixing,
     page_text,
@@ -127,6 +128,25 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
                         F.length("main_text").cast("long").alias("n_chars"))
 
 
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    docs = saved(_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(_sha256(text)).alias("digest"),
+        F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"),
+        capitals.alias("capitals"), F.length(text).alias("chars"), text.rlike(r"[#$%&*|]").alias("symbols")),
+        "document-measures")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.with_earlier_copy(docs, "doc_id", "digest", "copy").join(labels, "doc_id", "left")
+    return filter_audit.filter_interactions(judged, "part", {
+        "A": F.col("words") < 50, "B": F.expr("100L * distinct_words < 65L * words"),
+        "C": F.expr("100L * capitals > 5L * chars"), "D": F.col("symbols"), "E": F.col("copy"),
+    }, {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products for every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings").select(
