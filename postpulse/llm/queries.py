@@ -13,6 +13,7 @@ from postpulse.llm import (
     decontamination,
     filter_audit,
     language,
+    licences,
     mixing,
     page_text,
     personal_data,
@@ -22,6 +23,7 @@ from postpulse.llm import (
     top_inner_products,
     url_filter,
 )
+from postpulse.llm.licence_notices import NOTICES
 from postpulse.session import saved
 
 #: Host and path prefixes whose pages are wanted or not.
@@ -33,6 +35,14 @@ URL_RULES = {
     "net/fr/": url_filter.BLOCK,
 }
 
+#: Phrases that name a licence, and the licence's label.
+LICENCE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -147,6 +157,18 @@ def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     }, {"good": F.col("good"), "toxic": F.col("toxic")})
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licences.licence_spans(F.col("text"), NOTICES, LICENCE_PHRASES)
+    docs = _table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    starts, named = F.col("found.phrases.start"), F.array_distinct("found.phrases.label")
+    return docs.select("doc_id", "found.n_words", F.size(starts).cast("long").alias("n_base"),
+                       F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                       F.array_join(F.array_sort(named), ",").alias("base_labels"),
+                       F.array_join(licences.licence_labels(F.col("found")), ",").alias("labels"),
+                       licences.licence_score(F.col("found")).alias("score"), F.col("found.notices").alias("notices"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products for every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings").select(

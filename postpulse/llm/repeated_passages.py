@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.tables import slices
+
 #: Odd multiplier of the polynomial hash, modulo 2 ** 64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 KEPT = "struct<n_words: bigint, removed: array<struct<start: bigint, words: bigint>>, kept: string>"
@@ -69,13 +70,6 @@ def grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa
     return distinct, [pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]
 
 
-def slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
-    """Runs of texts of about ``most_bytes`` together."""
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(ends // most_bytes, prepend=0))
-    yield from (slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]) if a < b)
-
-
 def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 8_000_000) -> DataFrame:
     """Hashes of the windows that a smaller id holds too: ``doc_id, hashes``, several rows per document.
 
