@@ -6,6 +6,9 @@ Each function takes a session and a folder that holds ``documents``, ``pages``,
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from postpulse.llm import (
     repeated_passages,
     secrets,
     simhash,
+    token_alignment,
     top_inner_products,
     url_filter,
 )
@@ -169,6 +173,19 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
                        licences.licence_score(F.col("found")).alias("score"), F.col("found.notices").alias("notices"))
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common the links between their tokens are.
+
+    ``tokenizers`` is the folder of the vocabulary files, ``TOKENIZER_DIR`` if not given.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    digest = lambda groups: F.when(groups != "", _sha256(groups)).otherwise("")
+    return token_alignment.token_alignments(
+        _table(spark, folder, "documents"), "doc_id", "text", (files / "byte_bpe_50k.json").read_bytes(),
+        (files / "piece_bpe_32k.model").read_bytes(), digest).withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products for every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings").select(
