@@ -15,6 +15,7 @@ from postpulse.operators import parse as P
 from postpulse.plans import analytics as A
 from postpulse.plans import archive as R
 from postpulse.plans import archive_build as B
+from postpulse.plans import authors as AU
 from postpulse.plans import export as X
 from postpulse.plans import features as FE
 from postpulse.plans import influence as I
@@ -304,6 +305,21 @@ def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.reply_counts(T.bus_records(spark, folder))
 
 
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of posts of each author, half an hour or more of silence apart."""
+    return AU.author_sessions(T.bus_records(spark, folder))
+
+
+def distinct_authors_any_range(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Approximate distinct authors of the day and the week up to each hour, from hourly summaries stored under ``path``.
+
+    Without a path, the summaries go to a fresh folder under the session's checkpoint root.
+    """
+    path = path or new_run_dir(spark, "author-summaries")
+    AU.add_author_summaries(T.bus_records(spark, folder), path)
+    return AU.trailing_distinct_authors(AU.read_author_summaries(spark, path), {"authors_day": 24, "authors_week": 168})
+
+
 def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of every account in the network of who mentions whom."""
     return I.influential_accounts(T.bus_records(spark, folder))
