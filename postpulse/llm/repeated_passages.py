@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.tables import slices
 
-#: Odd multiplier of the polynomial hash, modulo 2 ** 64.
+#: Odd multipliers of the polynomial hashes, modulo 2 ** 64: of the hash that tells windows apart, and of that which deals them.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+DEALING = np.uint64(0xC2B2AE3D27D4EB4F)
 KEPT = "struct<n_words: bigint, removed: array<struct<start: bigint, words: bigint>>, kept: string>"
 
 
@@ -27,27 +28,17 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, width: int, multiplier: np.uint64 = MULTIPLIER) -> np.ndarray:
     """Rabin-Karp hash of each window of ``width`` word hashes, by its first word."""
     windows = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for k in range(width if len(windows) else 0):
-        windows = windows * MULTIPLIER + hashes[k:k + len(windows)]
+        windows = windows * multiplier + hashes[k:k + len(windows)]
     return windows
 
 
-def lowest_parts(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The lowest hash of three neighbouring words in each window.
-
-    Equal windows have equal lowest parts, and windows that overlap mostly share
-    theirs, so a document's windows stay together when they are dealt by it.
-    """
-    part = min(3, width)
-    parts = window_hashes(hashes, part)
-    windows = max(0, len(hashes) - width + 1)
-    lowest = parts[:windows].copy()
-    for k in range(1, width - part + 1):
-        np.minimum(lowest, parts[k:k + windows], out=lowest)
-    return lowest
+def dealt(hashes: np.ndarray, width: int, buckets: int) -> np.ndarray:
+    """The bucket of each window."""
+    return ((window_hashes(hashes, width, DEALING) >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
 
 def repeats(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +62,15 @@ def grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa
 
 
 def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 8_000_000) -> DataFrame:
-    """Hashes of the windows that a smaller id holds too: ``doc_id, hashes``, several rows per document.
+    """The windows that a smaller id holds too: one row of ``doc_id, hash`` for each.
 
     ``docs`` has ``doc_id`` (bigint) and ``text`` (binary).  Windows repeated
     among the texts that are read together are settled there, so a very common
     passage sends few entries to its bucket.  There is a bucket for each
-    ``bucket_bytes`` of text, so the buckets keep their size as the data grow.
+    ``bucket_bytes`` of text.  A window is dealt by a second hash of all its
+    words: no passage makes a bucket larger than others, and windows read apart
+    count as equal only if both hashes agree, which tells more of them apart the
+    more buckets there are.
     """
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
 
@@ -86,10 +80,10 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 8_000_000)
             for part in slices(batch.column(1), bucket_bytes):
                 words = [word_hashes(t.as_py().split()) for t in batch.column(1)[part.start:part.stop]]
                 hashes = np.concatenate([window_hashes(w, width) for w in words]).view(np.int64)
-                deal = (np.concatenate([lowest_parts(w, width) for w in words]) >> np.uint64(20)) % np.uint64(buckets)
+                deal = np.concatenate([dealt(w, width, buckets) for w in words])
                 docs_of = np.repeat(ids[part], [max(0, len(w) - width + 1) for w in words])
                 first, again = repeats(hashes, docs_of)
-                bucket, (of, by) = grouped(deal[first].view(np.int64), docs_of[first], hashes[first])
+                bucket, (of, by) = grouped(deal[first], docs_of[first], hashes[first])
                 yield pa.RecordBatch.from_arrays([pa.array(bucket), of, by], ["bucket", "docs", "hashes"])
                 known, (of, by) = grouped(docs_of[again], docs_of[again], hashes[again])
                 yield pa.RecordBatch.from_arrays([pa.array(-1 - known % buckets), of, by], ["bucket", "docs", "hashes"])
@@ -99,12 +93,11 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 8_000_000)
         if bucket.column("bucket")[0].as_py() >= 0:
             _, again = repeats(hashes, docs_of)
             docs_of, hashes = docs_of[again], hashes[again]
-        ids, (by,) = grouped(docs_of, hashes)
-        return pa.table({"doc_id": pa.array(ids), "hashes": by})
+        return pa.table({"doc_id": docs_of, "hash": hashes})
 
     sent = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
         hashed, "bucket bigint, docs array<bigint>, hashes array<bigint>")
-    return sent.groupBy("bucket").applyInArrow(settled, "doc_id bigint, hashes array<bigint>")
+    return sent.groupBy("bucket").applyInArrow(settled, "doc_id bigint, hash bigint")
 
 
 def removed(text: bytes | None, hashes: np.ndarray | None, width: int) -> dict:
@@ -134,7 +127,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str, text: str, width:
     """
     hashes = repeated_windows(docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
                                           F.col(text).cast("binary").alias("text")), width)
-    per_doc = hashes.groupBy(F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
+    per_doc = hashes.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("hash").alias("_hashes"))
 
     @F.arrow_udf(KEPT)
     def kept(texts: pa.Array, found: pa.Array) -> pa.Array:
