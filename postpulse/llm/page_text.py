@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.markup import End, Start, events
 from postpulse.session import saved
 
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -27,6 +27,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that a new one of the same name closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Elements between which a new one closes none.
+HOLDERS = frozenset({"ul", "ol", "dl", "table", "div", "article", "section", "select"})
 ARTICLE = {"article", "main"}
 #: Elements whose text is never part of the main text.
 UNREAD = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select", "textarea",
@@ -73,18 +75,23 @@ PAGE_ARROW = pa.struct([("paths", pa.list_(pa.int64())), *((k, pa.list_(pa.int32
                         ("texts", pa.list_(pa.string()))])
 
 
-class Reader(HTMLParser):
+class Reader:
     """Reads the HTML of one page into ``page``."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.page, self.text = Page([0], [0], [1], [0], [], []), []
         self.positions: dict[tuple[int, str], int] = {}
         #: Open elements: name, position, whether the text is left out.
         self.open = [("", 0, False)]
-        self.names = Counter()
-        self.feed(html)
-        self.close()
+        #: For each name, where its open elements stand in ``open``.
+        self.levels: defaultdict[str, list[int]] = defaultdict(list)
+        for event in events(html):
+            if isinstance(event, str):
+                self.read_text(event)
+            elif isinstance(event, End):
+                self.end(event.name)
+            else:
+                self.start(event)
         self.end_block()
 
     def end_block(self) -> None:
@@ -93,11 +100,11 @@ class Reader(HTMLParser):
             self.page.texts.append(text)
         self.text = []
 
-    def position(self, above: int, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    def position(self, above: int, tag: str, attributes: dict[str, str]) -> int:
         """Where the path of a new element stands in the page."""
         marks = set() if tag in WHOLE else MARKS & {
-            w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())}
-        name = " ".join([tag, next((v for k, v in attrs if k == "class" and v), ""), *sorted(marks)])
+            w for k in ("class", "id", "role") for w in WORD.findall(attributes.get(k, "").lower())}
+        name = " ".join([tag, attributes.get("class", ""), *sorted(marks)])
         paths, parents, counts, kinds = self.page[:4]
         at = self.positions.setdefault((above, name), len(paths))
         if at == len(paths):
@@ -109,7 +116,8 @@ class Reader(HTMLParser):
         counts[at] += 1
         return at
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, element: Start) -> None:
+        tag = element.name
         if tag in INLINE:
             return
         if tag == "br":
@@ -118,37 +126,39 @@ class Reader(HTMLParser):
         self.end_block()
         if tag in VOID:
             return
-        if tag in SELF_CLOSING and self.names[tag]:
-            self.leave(tag, {"ul", "ol", "dl", "table", "div", "article", "section", "select"})
+        if tag in SELF_CLOSING:
+            self.leave(tag, HOLDERS)
         _, above, unread = self.open[-1]
-        at = self.position(above, tag, attrs)
-        self.names[tag] += 1
+        at = self.position(above, tag, element.attributes)
+        self.levels[tag].append(len(self.open))
         self.open.append((tag, at, unread or tag in UNREAD))
         if tag in ("h1", "main"):
             kinds = self.page.kinds
             while at and not kinds[at] & HOLDS_MAIN:
                 kinds[at] |= HOLDS_MAIN
                 at = self.page.above[at]
+        if element.closed:
+            self.leave(tag)
 
-    def leave(self, tag: str, stop: set[str] = frozenset()) -> None:
+    def leave(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
         """Close the innermost ``tag`` and all within it, unless an element of ``stop`` lies between."""
-        at = len(self.open) - 1
-        while self.open[at][0] != tag:
-            if self.open[at][0] in stop or not at:
-                return
-            at -= 1
-        self.names.subtract(name for name, *_ in self.open[at:])
-        del self.open[at:]
-
-    def handle_endtag(self, tag: str) -> None:
+        if not self.levels[tag]:
+            return
+        level = self.levels[tag][-1]
+        if any(self.levels[name] and self.levels[name][-1] > level for name in stop):
+            return
+        for name, *_ in self.open[level:]:
+            self.levels[name].pop()
+        del self.open[level:]
+
+    def end(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID:
             self.end_block()
-            if self.names[tag]:
-                self.leave(tag)
+            self.leave(tag)
 
-    def handle_data(self, data: str) -> None:
+    def read_text(self, text: str) -> None:
         if not self.open[-1][2]:
-            self.text.append(data)
+            self.text.append(text)
 
 
 def slots_of(page: Page, template: set[int], common: set[int] | None) -> list[int | None]:
