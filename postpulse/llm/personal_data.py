@@ -38,6 +38,10 @@ BYTE = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 CONTEXT = {"says_phone": "(?i)tel|phone|call|mobil|fax", "says_mail": "(?i)mail|contact|write",
            "says_card": "(?i)card|visa|credit|account|iban", "says_code": "(?i)hash|version|isbn|order|commit|serial"}
 CONTEXT_LENGTH = 30
+#: Characters of text whose checked spans are looked through for each proposal.
+BLOCK_LENGTH = 1024
+#: Matches that are collected together.
+RUN = 128
 SPAN = "struct<start: bigint, kind: int, end: bigint>"
 
 
@@ -75,53 +79,79 @@ def matches(text: Column, kind: int) -> Column:
     """Spans of a pattern's matches in code points, end exclusive, without those that fail the check."""
     pattern = PATTERNS[kind]
 
-    def placed(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
-        start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    def state(end: Column, spans: Column, kind_of_spans: str) -> Column:
+        return F.struct(end.cast("long").alias("end"), spans.cast(kind_of_spans).alias("spans"))
 
+    def placed(found: Column, gaps: Column) -> Column:
         def add(seen: Column, i: Column) -> Column:
             begin = seen["end"] + F.get(gaps, i)
             end = begin + F.length(F.get(found, i))
             span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-            return F.struct(end.alias("end"), F.when(holds(kind, F.get(found, i)), F.array_append(seen["spans"], span))
-                            .otherwise(seen["spans"]).alias("spans"))
-
-        return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add)["spans"]
+            return state(end, F.when(holds(kind, F.get(found, i)), F.array_append(seen["spans"], span))
+                         .otherwise(seen["spans"]), f"array<{SPAN}>")
+
+        # An array is copied whenever it grows, so many matches are collected in short runs.
+        def add_run(seen: Column, run: Column) -> Column:
+            places = F.sequence(run * RUN, F.least(run * RUN + RUN, F.size(found)) - 1)
+            return let(F.aggregate(places, state(seen["end"], F.array(), f"array<{SPAN}>"), add), lambda last: state(
+                last["end"], F.array_append(seen["spans"], last["spans"]), f"array<array<{SPAN}>>"))
+
+        runs = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / RUN).cast("int"))
+        return F.when(F.size(found) > 0, F.flatten(F.aggregate(
+            runs, state(F.lit(0), F.array(), f"array<array<{SPAN}>>"), add_run)["spans"])
                       ).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: let(
+        F.transform(F.split(text, pattern, -1), F.length), lambda gaps: placed(found, gaps)))
 
 
 def overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def features(text: Column, span: Column) -> dict[str, Column]:
+def features(found: Column, before: Column, kind: Column) -> dict[str, Column]:
     """Numbers that describe the format of a span and the words before it.
 
     The signs that the checks ask for, such as ``@`` and ``+``, are left out:
     the trees are to find what looks like a checked span without them.
     """
-    found = F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_LENGTH + 1, F.lit(1)).cast("int"),
-                         F.least(span["start"], F.lit(CONTEXT_LENGTH)).cast("int"))
     count = lambda symbols: F.length(F.regexp_replace(found, f"[^{symbols}]", ""))
     return {k: v.cast("double") for k, v in {
-        "kind": span["kind"], "length": F.length(found), "digits": count("0-9"), "dots": count("."), "gaps": count(" -"),
+        "kind": kind, "length": F.length(found), "digits": count("0-9"), "dots": count("."), "gaps": count(" -"),
         "joined": before.rlike("[A-Za-z0-9]$"),
         **{name: before.rlike(words) for name, words in CONTEXT.items()}}.items()}
 
 
+def by_block(spans: Column, length: Column) -> Column:
+    """For each block of the text, the spans that reach into it."""
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(length / BLOCK_LENGTH)), lambda b: F.filter(
+        spans, lambda s: (s["start"] < (b + 1) * BLOCK_LENGTH) & (s["end"] > b * BLOCK_LENGTH)))
+
+
+def described(text: Column, span: Column, blocks: Column) -> Column:
+    """A proposed span with its features and whether a checked span, of those ``by_block``, overlaps it."""
+    block = lambda at: F.floor(at / BLOCK_LENGTH).cast("int")
+    near = F.slice(blocks, block(span["start"]) + 1, block(span["end"]) - block(span["start"]) + 1)
+    first = F.greatest(span["start"] - CONTEXT_LENGTH, F.lit(0))
+    context = (span["start"] - first).cast("int")
+    # The text is cut once for each span, and everything else is told from the piece.
+    piece = F.substring(text, (first + 1).cast("int"), (span["end"] - first).cast("int"))
+    return let(piece, lambda cut: F.struct(
+        span["start"].alias("start"), span["end"].alias("end"),
+        F.exists(near, lambda spans: F.exists(spans, lambda c: overlaps(c, span))).alias("known"),
+        *(v.alias(k) for k, v in features(F.substring(cut, context + 1, F.length(cut)), F.left(cut, context),
+                                          span["kind"]).items())))
+
+
 def candidates(docs: DataFrame, text: str) -> DataFrame:
     """Add ``checked`` spans and ``proposed`` ones, each with its features and whether a checked span overlaps it."""
     whole = F.coalesce(F.col(text), F.lit(""))
     any_of = lambda kinds: F.when(whole.rlike("[0-9@]|[(\\[]at[)\\]]"), F.array_sort(
         F.concat(*(matches(whole, k) for k in kinds)))).otherwise(F.array().cast(f"array<{SPAN}>"))
     docs = docs.withColumn("checked", any_of(range(CHECKED)))
-    return docs.withColumn("proposed", F.transform(any_of((ADDRESS, NUMBER)), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"),
-        F.exists("checked", lambda c: overlaps(c, s)).alias("known"),
-        *(v.alias(k) for k, v in features(whole, s).items()))))
+    return docs.withColumn("proposed", let(F.col("checked"), lambda checked: let(
+        by_block(checked, F.length(whole)), lambda blocks: F.transform(
+            any_of((ADDRESS, NUMBER)), lambda s: described(whole, s, blocks)))))
 
 
 def tree_score(node, x: Column, names: list[str]) -> Column:

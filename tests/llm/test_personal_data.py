@@ -88,3 +88,12 @@ def test_threshold_is_calibrated_on_all_proposals_not_fitted(spark, monkeypatch)
     rows = [(k, f"mail u{k}@mail.example.com or version {10 ** 10 + 7 * k} of it") for k in range(300)]
     pii.personal_spans(documents(spark, rows), "text", sample=100).count()
     assert held_out == [500]
+
+
+def test_a_text_of_twenty_thousand_matches(spark):
+    # Made-up addresses of the kind that logs are full of.
+    text = " ".join(f"from 10.{k % 250}.{k % 99}.1" for k in range(20_000))
+    docs = documents(spark, [(1, text)]).select("doc_id", "text")
+    found = pii.candidates(docs, "text").select(F.size("checked").alias("n"), F.get("checked", F.lit(19_999)).alias("last"))
+    row = collected(found)[0]
+    assert (row["n"], row["last"]["end"]) == (20_000, len(text))
