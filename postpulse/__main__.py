@@ -4,11 +4,14 @@
     python -m postpulse run <job> <tables folder> <output folder> [--format parquet|csv|json]
     python -m postpulse stream --servers HOST:PORT --checkpoints FOLDER [--topic posts.raw]
     python -m postpulse export --servers HOST:PORT --checkpoints FOLDER --output FOLDER
+    python -m postpulse publish --servers HOST:PORT --checkpoints FOLDER --to TOPIC
+    python -m postpulse live <query> --servers HOST:PORT --checkpoints FOLDER --output FOLDER
 
 ``run`` executes one batch job over a folder of tables and writes its result;
 ``stream`` starts the six-query live application on the bus topic and runs
 until one query stops; ``export`` starts the strict export job from the
-topic's latest offset.
+topic's latest offset; ``publish`` writes the hourly metrics to another topic as
+they change; ``live`` writes a stream that remembers earlier messages to a table.
 """
 
 from __future__ import annotations
@@ -20,6 +23,16 @@ import sys
 from pyspark.sql import SparkSession
 
 from postpulse import jobs
+from postpulse.sources.bus import read_bus_stream, replay_options, tail_options
+from postpulse.streaming.app import (
+    LIVE_QUERIES,
+    run_until_any_stops,
+    start_export_job,
+    start_feature_app,
+    start_live_query,
+    start_publish_job,
+    use_rocksdb_state_store,
+)
 
 
 def batch_jobs() -> dict:
@@ -37,13 +50,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    for name in ("stream", "export"):
+    for name in ("stream", "export", "publish", "live"):
         p = sub.add_parser(name)
         p.add_argument("--servers", required=True)
         p.add_argument("--topic", default="posts.raw")
         p.add_argument("--checkpoints", required=True)
-        if name == "export":
+        if name in ("export", "live"):
             p.add_argument("--output", required=True)
+        if name == "publish":
+            p.add_argument("--to", required=True)
+        if name == "live":
+            p.add_argument("query", choices=sorted(LIVE_QUERIES))
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,20 +79,17 @@ def main(argv: list[str] | None = None) -> int:
         writer.format(args.format).save(args.output)
         return 0
 
-    from postpulse.sources.bus import read_bus_stream, replay_options, tail_options
-    from postpulse.streaming.app import (
-        run_until_any_stops,
-        start_export_job,
-        start_feature_app,
-        use_rocksdb_state_store,
-    )
     use_rocksdb_state_store(spark)
+    source = tail_options if args.command == "export" else replay_options
+    messages = read_bus_stream(spark, source(args.servers, args.topic))
     if args.command == "stream":
-        messages = read_bus_stream(spark, replay_options(args.servers, args.topic))
         queries = start_feature_app(messages, args.checkpoints)
-    else:
-        messages = read_bus_stream(spark, tail_options(args.servers, args.topic))
+    elif args.command == "export":
         queries = start_export_job(messages, args.output, args.checkpoints)
+    elif args.command == "publish":
+        queries = [start_publish_job(messages, args.servers, args.to, args.checkpoints)]
+    else:
+        queries = [start_live_query(messages, args.query, args.output, args.checkpoints)]
     run_until_any_stops(spark, queries)
     return 0
 

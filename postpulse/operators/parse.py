@@ -54,9 +54,17 @@ def parse_status(value: Column, fields: Sequence[str] | None = None) -> Column:
     ``fields`` lists the dotted status paths the caller needs; only those are
     materialised by the parser.  Null, empty and malformed messages, messages
     with anything after the envelope, and bare statuses give null.
+
+    The message is parsed once, as the first element of an array with an end
+    mark behind it: the mark is the second element only if the message is a
+    single JSON value.
     """
     text = decode_text(value)
-    return F.when(is_one_object(text), F.from_json(text, _envelope(fields), STRICT_JSON).getField("payload"))
+    envelope = T.StructType([*_envelope(fields).fields, T.StructField(END_MARK, T.BooleanType())])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+    parsed = F.when(text.startswith("{") | text.rlike(r"^\s*\{"), F.from_json(marked, T.ArrayType(envelope), STRICT_JSON))
+    whole = lambda values: (F.size(values) == 2) & F.get(values, F.lit(1)).getField(END_MARK)
+    return F.transform(F.array(parsed), lambda values: F.when(whole(values), F.get(values, F.lit(0)).getField("payload")))[0]
 
 
 def with_status(df: DataFrame, fields: Sequence[str] | None = None, value_col: str = "value",

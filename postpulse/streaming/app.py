@@ -4,6 +4,7 @@
 concurrent, checkpointed feature queries on the console.  The four windowed
 counts re-emit their full result after every micro-batch (complete mode); the
 two per-post feature streams append rows as records arrive.
+``start_publish_job`` puts the hourly metrics back on the bus as they change, and
 ``start_export_job`` shows the strict metrics in update mode and writes
 closed windows as a partitioned CSV folder.
 
@@ -25,6 +26,7 @@ from postpulse.functions import engagement as E
 from postpulse.operators import windowed as W
 from postpulse.plans import analytics as A
 from postpulse.plans import features as FE
+from postpulse.plans import live
 from postpulse.plans.export import EXPORT_PARTITIONS
 from postpulse.streaming import sinks
 
@@ -113,3 +115,26 @@ def start_export_job(messages: DataFrame, output_root: str, checkpoint_root: str
     started.append(sinks.csv_query(rows, "strict_analytics_export", checkpoint_root,
                                    f"{output_root.rstrip('/')}/output", EXPORT_PARTITIONS, trigger))
     return started
+
+
+def start_publish_job(messages: DataFrame, servers: str, topic: str, checkpoint_root: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Publish each changed row of the hourly metrics to ``topic``, as a JSON record keyed by its window's start.
+
+    A consumer that keeps the last record of each window and language holds the current metrics.
+    """
+    rows = A.engagement_analytics(messages, W.HOUR, E.DEFAULT, WATERMARK)
+    return sinks.bus_query(rows, f"publish_{topic}", checkpoint_root, servers, topic, trigger=trigger)
+
+
+#: Streams that remember messages or posts: name -> (plan over bus records, output mode).
+LIVE_QUERIES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
+    "deduplicated_analytics": (live.deduplicated_engagement, "complete"),
+    "reply_latency": (live.reply_latency, "append"),
+}
+
+
+def start_live_query(messages: DataFrame, name: str, output: str, checkpoint_root: str) -> StreamingQuery:
+    """Write one of ``LIVE_QUERIES`` as a table of micro-batches under ``output``."""
+    plan, mode = LIVE_QUERIES[name]
+    return sinks.table_query(plan(messages), name, checkpoint_root, output, mode)

@@ -121,3 +121,38 @@ def test_bus_options():
                       "startingOffsets": "earliest", "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000"}
     tail = bus.tail_options("broker:9092")
     assert tail["startingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in tail
+
+
+class RecordedWriter:
+    """Stands in for a stream writer and keeps what it was told; there is no bus to write to in a test."""
+
+    def __init__(self, rows):
+        self.rows, self.told = rows, {}
+
+    def format(self, name):
+        return self.option("format", name)
+
+    def option(self, name, value):
+        self.told[name] = value
+        return self
+
+    def start(self):
+        return self
+
+
+def test_publish_job_writes_keyed_records_to_the_topic(spark, scratch_dir, monkeypatch):
+    def writer(rows, name, checkpoint_root, output_mode, trigger):
+        return RecordedWriter(rows).option("name", name).option("mode", output_mode).option("checkpoints", checkpoint_root)
+
+    messages = read_landed_stream(spark, _land(scratch_dir)).select(F.col("line").alias("value"))
+    monkeypatch.setattr(sinks, "_writer", writer)
+    job = app.start_publish_job(messages, "broker:9092", "metrics", f"{scratch_dir}/checkpoints")
+    assert job.told == {"name": "publish_metrics", "mode": "update", "checkpoints": f"{scratch_dir}/checkpoints",
+                        "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "metrics"}
+    monkeypatch.undo()
+    sinks.table_query(job.rows, "published", f"{scratch_dir}/checkpoints", f"{scratch_dir}/published", "update",
+                      {"availableNow": True}).awaitTermination()
+    published = tables.appended_rows(spark, f"{scratch_dir}/published")
+    assert published.columns == ["key", "value"]
+    last = {json.loads(r.key)["start"]: json.loads(r.value)["CountTweet"] for r in published.orderBy("value").collect()}
+    assert sorted(last.values()) == [1, 1, 2, 2]
