@@ -13,6 +13,7 @@ from postpulse.functions import engagement as E
 from postpulse.operators import windowed as W
 from postpulse.operators import parse as P
 from postpulse.plans import analytics as A
+from postpulse.plans import anomalies as AN
 from postpulse.plans import archive as R
 from postpulse.plans import archive_build as B
 from postpulse.plans import authors as AU
@@ -320,6 +321,16 @@ def distinct_authors_any_range(spark: SparkSession, folder: str, path: str | Non
     return AU.trailing_distinct_authors(AU.read_author_summaries(spark, path), {"authors_day": 24, "authors_week": 168})
 
 
+def unusual_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a language has far more or fewer posts than usual at that hour of the day."""
+    return AN.unusual_hours(T.bus_records(spark, folder))
+
+
+def hashtag_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a hashtag is used far more than usual, with their strength."""
+    return AN.hashtag_bursts(T.bus_records(spark, folder))
+
+
 def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of every account in the network of who mentions whom."""
     return I.influential_accounts(T.bus_records(spark, folder))

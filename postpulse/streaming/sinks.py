@@ -7,7 +7,7 @@ and the saved aggregation state instead of starting over.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,12 @@ def bus_query(df: DataFrame, name: str, checkpoint_root: str, servers: str, topi
             .option("kafka.bootstrap.servers", servers).option("topic", topic).start())
 
 
+def batches_query(df: DataFrame, name: str, checkpoint_root: str, write: Callable[[DataFrame, int], None],
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``, which may be given the same batch again after a failure."""
+    return _writer(df, name, checkpoint_root, "append", trigger).foreachBatch(write).start()
+
+
 def table_query(df: DataFrame, name: str, checkpoint_root: str, path: str, output_mode: str = "append",
                 trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's output as Parquet under ``path/batch_id=N``.
@@ -64,9 +70,11 @@ def table_query(df: DataFrame, name: str, checkpoint_root: str, path: str, outpu
     Re-running a batch after a failure overwrites its own folder, so the
     table holds every batch exactly once.  In complete mode the latest batch
     holds the whole result; in update mode the latest row per key is current.
+    An empty batch -1 gives the table its columns before the first record arrives.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
 
+    write_batch(df.sparkSession.createDataFrame([], df.schema), -1)
     return _writer(df, name, checkpoint_root, output_mode, trigger).foreachBatch(write_batch).start()
