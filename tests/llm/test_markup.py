@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from postpulse.llm.markup import End, Start, events
+from postpulse.llm.markup import Start, events
 from postpulse.llm.page_text import Reader
 
 
