@@ -64,3 +64,21 @@ def test_a_benchmark_in_several_blocks_gives_the_same(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = docs.select(benchmark_matches(F.col("text"), bench, "item_id", "text", block_chars=200).alias("m"))
     assert [r[0] for r in found.select(words_covered(F.col("m.matches"))).collect()] == [60] * 6
+
+
+def test_a_passage_that_many_items_share_is_searched_once(spark):
+    from postpulse.llm.decontamination import item_suffixes, matches_in
+
+    shared = invented_text(5, 14)
+    items = [(k, "yes") for k in range(30)] + [(100 + k, f"{shared} {invented_text(200 + k, 6)}") for k in range(5)]
+    check(spark, ["yes " * 50, f"{shared} and {shared} {invented_text(203, 6)}", f"no {shared}"], items)
+    many = item_suffixes([(str(k), b"yes") for k in range(2000)], 13)
+    found, = matches_in([b"yes " * 20_000], many)
+    assert len(many.low) == 1 and len(found["matches"]) == 20_000 and len(found["items"]) == 2000
+
+
+def test_a_copied_item_is_one_match_though_others_begin_like_it(spark):
+    shared = invented_text(5, 14)
+    items = [(k, f"{shared} {invented_text(200 + k, 20)}") for k in range(3)]
+    row, = check(spark, [items[2][1]], items)
+    assert [(m["start"], m["words"]) for m in row["matches"]] == [(0, 34)] and row["items"] == ["0", "1", "2"]
