@@ -11,6 +11,7 @@ random.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import erfc, sqrt
 
@@ -24,6 +25,8 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 TOKEN = re.compile(rb"[A-Za-z0-9+/_-]{20,}")
+#: What to test of a token that no encoding fits as a whole, such as a path that holds a key.
+PART = re.compile(rb"[A-Za-z0-9_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
 
@@ -88,13 +91,22 @@ def chance_ordinary(token: bytes, pattern_level: float = 0.001) -> float:
     return below((chi2 - expected) / spread)
 
 
+def long_tokens(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """Start and bytes of every token to test."""
+    for m in TOKEN.finditer(text):
+        if encoding_of(m[0]):
+            yield m.start(), m[0]
+        else:
+            yield from ((part.start(), part[0]) for part in PART.finditer(text, *m.span()))
+
+
 def spans_of(text: bytes | None) -> list[dict]:
     """All candidate spans of a UTF-8 text, in code points; ``chance`` is 0 for the known formats."""
     text = text or b""
     known = [("assign", m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     known += [("access", m.span()) for m in ACCESS.finditer(text)] + [("hex", m.span()) for m in HEX.finditer(text)]
     found = [(a, KINDS.index(kind), b, 0.0) for kind, (a, b) in known]
-    found += [(m.start(), 3, m.end(), chance_ordinary(m[0])) for m in TOKEN.finditer(text)]
+    found += [(at, 3, at + len(token), chance_ordinary(token)) for at, token in long_tokens(text)]
     out, at, points = [], 0, 0
     for a, kind, b, chance in sorted(found):
         points += len(text[at:a].decode("utf-8", "replace"))
