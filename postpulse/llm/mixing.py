@@ -1,13 +1,16 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source whose target is r times its size takes every document floor(r) times
-for certain.  The remaining fraction is the inclusion probability of one more
-copy: documents are ranked by their random odds divided by the odds of
-inclusion, and the lowest ranks are taken until the source has its words.
+for certain.  The words still wanted come from one more copy of some documents.
+Longer documents are somewhat less likely to get it, so that a few very long
+ones do not fill a source's share.  Documents are ranked by their random odds
+divided by their odds of inclusion, and the lowest ranks are taken until the
+source has its words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,12 +23,12 @@ from postpulse.session import saved
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def targets(sizes: dict[str | None, int], weights: dict[str | None, float], most: float = 3.0) -> dict:
-    """Share the sum of all sizes by weight; no source gets more than ``most`` times its size.
+def targets(sizes: dict, weights: dict, most: float = 3.0, total: float | None = None) -> dict:
+    """Share ``total``, or the sum of all sizes, by weight; none gets more than ``most`` times its size.
 
     What a full source cannot take is shared again by weight among the others.
     """
-    shares, left, open_ = {}, float(sum(sizes.values())), dict(weights)
+    shares, left, open_ = {}, float(sum(sizes.values()) if total is None else total), dict(weights)
     while open_:
         unit = left / sum(open_.values())
         full = [s for s, w in open_.items() if w * unit > most * sizes[s]]
@@ -38,6 +41,17 @@ def targets(sizes: dict[str | None, int], weights: dict[str | None, float], most
     return shares
 
 
+def inclusion(words: dict[int, int], wanted: float, length_power: float) -> dict[int, float]:
+    """Chance of one more copy for documents of each length class, so that ``wanted`` words are expected.
+
+    Class k has ``words[k]`` words in documents of 2**(k-1) words or more; the
+    chance grows with the length to ``length_power`` and is at most 1.
+    """
+    words = {k: n for k, n in words.items() if n}
+    shares = targets(words, {k: n * 2.0 ** (k * length_power) for k, n in words.items()}, 1, wanted)
+    return {k: min(1.0, shares[k] / n) for k, n in words.items()}
+
+
 def with_size(docs: DataFrame, text: str) -> DataFrame:
     """Add ``size``: the number of words between ASCII white space; 0 for a null text."""
     return docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
@@ -68,43 +82,49 @@ def _cut(ranks: pd.DataFrame) -> pd.DataFrame:
 
 
 def mixed(docs: DataFrame, source: str, id_column: str, weights: Sequence[float] = (1, 2, 3), most: float = 3.0,
-          seed: int = 1, bin_rows: int = 20_000) -> DataFrame:
+          length_power: float = -0.25, seed: int = 1, bin_rows: int = 20_000) -> DataFrame:
     """Say how often each document, with its ``size`` in words, enters a mix of its corpus.
 
     The sources, sorted by code point with null last, take the ``weights`` in
     turn.  Adds ``source_size``, ``target`` (words the source should take),
     ``copies`` and ``taken`` (words in the copies), replacing columns of these
-    names.  Repeated rows are documents of their own that share a rank.  Empty
-    documents take part like others.  Reruns agree: random numbers are hashes
-    of the id, the size and ``seed``.
+    names.  The chance of a further copy goes with the length to
+    ``length_power``, lengths being rounded down to a power of two.  Repeated
+    rows are documents of their own that share a rank.  Empty documents take
+    part like those of one word.  Reruns agree: random numbers are hashes of the
+    id, the size and ``seed``.
 
     Sources are named feeds that someone gives a weight, so a row for each of
-    them is held in memory.  Ranks are summed in bins of about ``bin_rows``
+    them and each length class is held in memory.  Ranks are summed in bins of about ``bin_rows``
     documents; only the bin in which a source reaches its target is sorted.
     """
     spark = docs.sparkSession
     u = (F.pmod(F.xxhash64(F.lit(seed), id_column, "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     docs = saved(docs.drop("source_size", "target", "copies", "taken").withColumns(
-        {"_u": u, "_row": F.monotonically_increasing_id()}), "sizes")
-    totals = {r[0]: (r["words"], r["rows"]) for r in
-              docs.groupBy(source).agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()}
-    order = sorted(totals, key=lambda s: (s is None, s or ""))
-    goal = targets({s: totals[s][0] for s in order}, {s: weights[k % len(weights)] for k, s in enumerate(order)}, most)
+        {"_u": u, "_length": F.length(F.bin("size")), "_row": F.monotonically_increasing_id()}), "sizes")
+    lengths: dict[str | None, dict[int, int]] = {}
+    rows: Counter[str | None] = Counter()
+    for name, length, words, count in docs.groupBy(source, "_length").agg(F.sum("size"), F.count("*")).collect():
+        lengths.setdefault(name, {})[length] = words
+        rows[name] += count
+    order = sorted(lengths, key=lambda s: (s is None, s or ""))
+    sizes = {s: sum(lengths[s].values()) for s in order}
+    goal = targets(sizes, {s: weights[k % len(weights)] for k, s in enumerate(order)}, most)
     plans = []
     for s in order:
-        words, rows = totals[s]
-        copies = goal[s] / words if words else 0.0
-        whole = int(copies)
-        plans.append((s, words, float(goal[s]), whole, copies - whole, goal[s] - whole * words, 1 + rows // bin_rows))
-    plan = spark.createDataFrame(plans, "source string, source_size long, target double, whole long, part double, "
-                                        "wanted double, bins long")
-    # The odds of inclusion are one value per source, so equal bins of _u are bins of ranks.
-    ranked = (docs.join(F.broadcast(plan.withColumnRenamed("source", "_source")),
-                        F.col(source).eqNullSafe(F.col("_source")))
-              .withColumn("_rank", F.expr("CASE WHEN part > 0 THEN (_u / (1 - _u)) / (part / (1 - part)) END")))
+        whole = int(goal[s] / sizes[s]) if sizes[s] else 0
+        wanted = goal[s] - whole * sizes[s]
+        chances = inclusion(lengths[s], wanted, length_power)
+        plans += [(s, length, sizes[s], float(goal[s]), whole, chances.get(length, 0.0), wanted, 1 + rows[s] // bin_rows)
+                  for length in lengths[s]]
+    plan = spark.createDataFrame(plans, "_source string, _class int, source_size long, target double, whole long, "
+                                        "part double, wanted double, bins long")
+    ranked = (docs.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_length") == F.col("_class")))
+              .withColumn("_rank", F.expr("CASE WHEN part > 0 THEN _u * (1 - part) / ((1 - _u) * part) END")))
+    # The cut is near rank 1, where a bin of this scale holds at most about ``bin_rows`` documents whatever their odds.
     ranks = (ranked.where("part > 0 AND size > 0")
              .select(F.col("_source").alias("source"), "wanted", "size", F.col("_rank").alias("rank"),
-                     F.floor(F.col("_u") * F.col("bins")).alias("bin")))
+                     F.floor(F.col("_rank") / (1 + F.col("_rank")) * F.col("bins")).alias("bin")))
     through = Window.partitionBy("source").orderBy("bin")
     last = (ranks.groupBy("source", "bin", "wanted").agg(F.sum("size").alias("words"))
             .withColumn("through", F.sum("words").over(through))
@@ -120,4 +140,4 @@ def mixed(docs: DataFrame, source: str, id_column: str, weights: Sequence[float]
     taken = (ranked.join(F.broadcast(cuts), F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
              .withColumn("copies", F.col("whole") + more.cast("long"))
              .withColumn("taken", F.col("copies") * F.col("size")))
-    return taken.select(*docs.drop("_u", "_row").columns, "source_size", "target", "copies", "taken")
+    return taken.select(*docs.drop("_u", "_length", "_row").columns, "source_size", "target", "copies", "taken")
