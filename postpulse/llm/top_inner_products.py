@@ -1,7 +1,9 @@
 """Exact top-k search by inner product over norm-sorted vectors.
 
 Vectors are cut into bands by descending length.  A query skips each band whose
-longest vector cannot reach the query's k-th best score so far.  Within a band,
+longest vector cannot reach the query's k-th best score so far.  Queries that
+need about as many bands share a block, and a band is sent only to the blocks
+that need it.  Within a band,
 scores are summed over the leading directions of a singular value decomposition
 first; the Cauchy-Schwarz bound on the rest rules out most vectors before their
 exact scores are computed in integers.
@@ -105,26 +107,30 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, band_row
     asked = saved(banded.where(queries).groupBy("id").agg(F.max("vector").alias("vector")).withColumn("norm", norm),
                   "queries")
     blocks = 1 + asked.count() // query_rows
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    bands = banded.groupBy("band").agg(F.max("norm").alias("longest")).orderBy("band")
-    top = bands.first()
-    top = top["band"] if top else 0
-
-    def searched(asked: DataFrame, candidates: DataFrame) -> DataFrame:
-        spread = candidates.select("id", "vector", "band",
-                                   F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-        return ranked(asked.select("id", "vector", "floor", "band", "block").groupBy("band", "block")
-                      .cogroup(spread.groupBy("band", "block"))
+    bands = saved(banded.groupBy("band").agg(F.max("norm").alias("longest")), "band-lengths")
+    top = bands.agg(F.min("band")).first()[0] or 0
+
+    def searched(asked: DataFrame, needed: DataFrame) -> DataFrame:
+        """Search the bands that ``needed`` (``band, block``) lists for the queries of each block."""
+        needed = saved(needed, "needed-bands")
+        sent = needed.select(*(F.col(c).alias(c) for c in ("band", "block")))
+        return ranked(asked.join(needed, "block").groupBy("band", "block")
+                      .cogroup(banded.join(sent, "band").groupBy("band", "block"))
                       .applyInPandas(lambda q, x: band_scores(q, x, rotation, k, lead), FOUND), k)
 
     none_yet = F.lit(float("-inf"))
-    first = saved(searched(asked.withColumns({"band": F.lit(top), "floor": none_yet}),
-                           banded.where(F.col("band") == top)), "first-band")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    first = saved(searched(asked.withColumns({"block": block, "floor": none_yet}),
+                           asked.select(F.lit(top).alias("band"), block.alias("block")).distinct()), "first-band")
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    lower = asked.join(floors, "id", "left").withColumn("floor", F.coalesce(F.col("floor").cast("double"), none_yet))
-    reach = (lower.withColumn("band", F.explode(F.sequence(F.lit(top), F.lit(count // band_rows))))
-             .join(bands, "band").where((F.col("band") != top) & (F.col("norm") * F.col("longest") >= F.col("floor") - 0.5)))
-    rest = searched(reach, banded.where(F.col("band") != top))
+    # The length that a vector needs to reach the floor; a query of length 0 scores 0 everywhere.
+    least = F.when(F.col("norm") > 0, (F.col("floor") - 1) / F.col("norm")).otherwise(none_yet)
+    lower = saved(asked.join(floors, "id", "left").withColumn("floor", F.coalesce(F.col("floor").cast("double"), none_yet))
+                  .withColumn("least", least).repartitionByRange(blocks, "least", "id")
+                  .withColumn("block", F.spark_partition_id()), "query-blocks")
+    needed = (lower.groupBy("block").agg(F.min("least").alias("least"))
+              .join(bands.where(F.col("band") != top), F.col("longest") >= F.col("least")).select("band", "block"))
+    rest = searched(lower, needed)
     return ranked(first.drop("rank").union(rest.drop("rank")), k).select("query_id", "rank", "id", "score")
 
 
