@@ -94,12 +94,14 @@ def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.
     return spanning_links(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]))
 
 
-def near_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096, share_tiles: int = 64) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``radius`` bits.
 
     Not every near pair is returned, but every near pair is connected through
     returned links.  A cell that holds more than ``tile_rows`` fingerprints is
-    split into several tiles; the others stay whole, however large one is.
+    split into several tiles; the others stay whole, however large one is.  The
+    tiles of a cell are dealt out in shares of ``share_tiles``, each of which
+    meets the tiles of the cells around by itself.
     """
     cell = sum((F.bit_count(F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit(0xFFFF))).cast("long")
                 * CELL_BASE ** i for i, at in enumerate(QUARTERS)), F.lit(0).cast("long"))
@@ -110,10 +112,14 @@ def near_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096) -> D
              .agg(F.collect_list("fingerprint").alias("tile")))
     steps = [sum(d * CELL_BASE ** i for i, d in enumerate(ds))
              for ds in product(range(-radius, radius + 1), repeat=len(QUARTERS)) if sum(map(abs, ds)) <= radius]
-    reach = tiles.select(F.explode(F.array(*(F.lit(s).cast("long") for s in steps if s >= 0))).alias("step"),
-                         (F.col("cell") + F.col("step")).alias("cell"),
-                         F.col("split").alias("other_split"), F.col("tile").alias("other"))
-    pairs = reach.join(tiles, "cell").where("step > 0 OR other_split <= split").select("other", "tile")
+    around = tiles.select(F.explode(F.array(*(F.lit(s).cast("long") for s in steps if s >= 0))).alias("step"),
+                          (F.col("cell") + F.col("step")).alias("cell"),
+                          F.col("split").alias("other_split"), F.col("tile").alias("other"))
+    share = F.floor(F.col("split") / share_tiles)
+    reach = around.join(sizes, "cell").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("splits") - 1) / share_tiles)))).drop("splits")
+    pairs = (reach.join(tiles.withColumn("share", share), ["cell", "share"])
+             .where("step > 0 OR other_split <= split").select("other", "tile"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

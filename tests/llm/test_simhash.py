@@ -43,9 +43,10 @@ def test_groups_match_all_pairs(spark):
     prints = [int(x) for x in rng.integers(0, 2 ** 63, 150)] + [0, 0, 0]
     for k in range(150):  # chains of near fingerprints, some of them long
         prints.append(prints[int(rng.integers(0, len(prints)))] ^ sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 5), False)))
+    prints += [1 << a | 1 << b for a in range(12) for b in range(a)]  # all in one cell
     rows = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
-    for tile_rows in (4096, 2):
-        links = simhash.near_links(rows.select("fingerprint").distinct(), 3, tile_rows)
+    for tile_rows, share_tiles in ((4096, 64), (2, 64), (2, 5)):
+        links = simhash.near_links(rows.select("fingerprint").distinct(), 3, tile_rows, share_tiles)
         lowest = {r.node: r.lowest for r in lowest_reachable(links).collect()}
         named = [lowest.get(p, p) for p in prints]
         plain = plain_groups(prints, 3)
