@@ -32,13 +32,19 @@ def quiet_authors(arrivals: DataFrame, clock: Column, least_posts: int = 5, sile
     ``silence`` seconds up to ``last_post``, less its very start.
     """
     moments = arrivals.groupBy("UserId", "arrived").agg(F.count(F.lit(1)).alias("n"))
-    of_author = Window.partitionBy("UserId").orderBy(F.unix_micros("arrived"))
-    busy = F.sum("n").over(of_author.rangeBetween(-silence * 1_000_000 + 1, Window.currentRow))
-    alert_at = F.timestamp_micros(F.unix_micros("arrived") + silence * 1_000_000)
-    steps = moments.select("UserId", F.col("arrived").alias("last_post"), alert_at.alias("alert_at"), busy.alias("posts"),
-                           F.lead("arrived").over(of_author).alias("next"))
-    return steps.where((F.col("next").isNull() | (F.col("next") > F.col("alert_at"))) & (F.col("posts") >= least_posts)
-                       & (F.col("alert_at") <= clock)).drop("next")
+    # From the latest moment back, so that each step only adds to what is known.
+    backwards = Window.partitionBy("UserId").orderBy(F.desc("arrived"))
+    steps = moments.withColumn("next", F.lag("arrived").over(backwards))
+    gap = F.unix_micros("next") - F.unix_micros("arrived")
+    falls_silent = F.when(F.col("next").isNull() | (gap > silence * 1_000_000), F.col("arrived"))
+    # Silences end more than ``silence`` apart, so a moment counts for the next one only.
+    ends = steps.select("UserId", "arrived", "n", F.min(falls_silent).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_post"))
+    alert_at = F.timestamp_micros(F.unix_micros("last_post") + silence * 1_000_000)
+    recent = F.unix_micros("arrived") > F.unix_micros("last_post") - silence * 1_000_000
+    return (ends.where(recent).groupBy("UserId", "last_post").agg(F.sum("n").alias("posts"))
+            .select("UserId", "last_post", alert_at.alias("alert_at"), "posts")
+            .where((F.col("posts") >= least_posts) & (F.col("alert_at") <= clock)))
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,12 +6,14 @@ import datetime as dt
 import json
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import product
 from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse import jobs
 from postpulse.plans import anomalies
@@ -99,6 +101,14 @@ def test_quiet_authors_do_not_depend_on_the_order_of_reading(spark, scratch_dir,
     assert sorted(found) == sorted(expected) and found
 
 
+def test_one_author_with_very_many_posts_a_day(spark):
+    arrivals = spark.range(80_000).select(F.lit("busy").alias("UserId"), F.timestamp_seconds("id").alias("arrived"))
+    began = time.monotonic()
+    alert = Q.quiet_authors(arrivals, F.timestamp_seconds(F.lit(10 ** 6))).select(F.unix_seconds("last_post"), "posts").collect()
+    # Adding up the day before each post anew takes minutes.
+    assert [tuple(r) for r in alert] == [(79_999, 80_000)] and time.monotonic() - began < 45
+
+
 def test_jobs_run_over_tables_with_odd_rows(spark, odd):
     assert jobs.unusual_hours(spark, odd).columns[:4] == ["start", "end", "Lang", "posts"]
     assert jobs.hashtag_bursts(spark, odd).where("strength <= 0 OR occurrences < 1").count() == 0
