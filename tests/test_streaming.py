@@ -115,6 +115,17 @@ def test_restart_resumes_from_checkpoint(spark, scratch_dir):
     assert got == {"00:00": 3, "02:00": 1, "03:00": 2, "05:00": 1}
 
 
+def test_state_partitions_hold_for_queries_started_inside(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    messages = read_landed_stream(spark, _land(scratch_dir, BATCHES[:1])).select(F.col("line").alias("value"))
+    with sinks.state_partitions(spark, 2):
+        q = sinks.table_query(A.engagement_analytics(messages), "few", f"{scratch_dir}/checkpoints", f"{scratch_dir}/out",
+                              "complete", {"availableNow": True})
+    q.awaitTermination()
+    assert q.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_bus_options():
     replay = bus.replay_options("broker:9092")
     assert replay == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "posts.raw",
