@@ -126,6 +126,25 @@ def test_state_partitions_hold_for_queries_started_inside(spark, scratch_dir):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_quick_checkpoints_hold_for_queries_started_inside(spark, scratch_dir):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    used = []
+
+    def run(count):
+        lines = read_landed_stream(spark, _land(scratch_dir, BATCHES[:count]))
+        return sinks.batches_query(lines, "quick", f"{scratch_dir}/checkpoints",
+                                   lambda batch, _: used.append((batch.count(), batch.sparkSession.conf.get(key, None))),
+                                   {"availableNow": True})
+
+    with sinks.quick_checkpoints(spark):
+        q = run(2)
+    q.awaitTermination()
+    assert spark.conf.get(key, None) is None
+    # Started again without it, the query goes on where it was.
+    run(3).awaitTermination()
+    assert used == [(2, sinks.RENAMING_CHECKPOINTS), (1, sinks.RENAMING_CHECKPOINTS), (1, None)]
+
+
 def test_bus_options():
     replay = bus.replay_options("broker:9092")
     assert replay == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "posts.raw",
