@@ -145,6 +145,23 @@ def test_quick_checkpoints_hold_for_queries_started_inside(spark, scratch_dir):
     assert used == [(2, sinks.RENAMING_CHECKPOINTS), (1, sinks.RENAMING_CHECKPOINTS), (1, None)]
 
 
+def test_quick_checkpoints_write_one_file_for_each_log_entry_and_state(spark, scratch_dir):
+    messages = read_landed_stream(spark, _land(scratch_dir, BATCHES[:2])).select(F.col("line").alias("value"))
+    out = f"{scratch_dir}/out"
+    with sinks.quick_checkpoints(spark):
+        sinks.table_query(A.engagement_analytics(messages), "lean", f"{scratch_dir}/checkpoints", out, "complete",
+                          {"availableNow": True}).awaitTermination()
+    written = [name for folder in (f"{scratch_dir}/checkpoints", out) for _, _, names in os.walk(folder) for name in names]
+    # The file system's own checksums are hidden files.
+    assert [name for name in written if name == "_SUCCESS" or name.endswith(".crc") and not name.startswith(".")] == []
+    # Started again with Spark's own way, the query goes on from the state it had.
+    _land(scratch_dir, BATCHES[2:], first=2)
+    sinks.table_query(A.engagement_analytics(messages), "lean", f"{scratch_dir}/checkpoints", out, "complete",
+                      {"availableNow": True}).awaitTermination()
+    got = {r.start.strftime("%H:%M"): r.CountTweet for r in tables.latest_snapshot(spark, out).collect()}
+    assert got == {"00:00": 3, "02:00": 1, "03:00": 2, "05:00": 1}
+
+
 def test_bus_options():
     replay = bus.replay_options("broker:9092")
     assert replay == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "posts.raw",
