@@ -203,3 +203,11 @@ def test_publish_job_writes_keyed_records_to_the_topic(spark, scratch_dir, monke
     assert published.columns == ["key", "value"]
     last = {json.loads(r.key)["start"]: json.loads(r.value)["CountTweet"] for r in published.orderBy("value").collect()}
     assert sorted(last.values()) == [1, 1, 2, 2]
+
+
+def test_appended_rows_are_read_once_after_a_restart(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    for count in (0, 2, 5):
+        lines = read_landed_stream(spark, _land(scratch_dir, BATCHES[:count])).select("line")
+        sinks.rows_query(lines, "appended", f"{scratch_dir}/checkpoints", out, {"availableNow": True}).awaitTermination()
+        assert spark.read.schema(lines.schema).parquet(out).count() == sum(map(len, BATCHES[:count]))
